@@ -100,10 +100,19 @@ def table_exists(conn, table: str) -> bool:
     return False
 
 
-def create_table(conn, table: str, columns: dict[str, str], key: list[str] | None = None) -> None:
-    """Create ``table`` if it does not exist, with an optional primary key."""
+def create_table(conn, table: str, columns: dict[str, str], key: list[str] | None = None,
+                 text_key_constraint: bool = False) -> None:
+    """Create ``table`` if it does not exist, with an optional primary key.
+
+    A key with a text column gets no constraint unless asked for: under PAD
+    SPACE comparison ``'x'`` and ``'x '`` would collide, and the ``MERGE``
+    of :func:`upsert` keeps such keys unique by itself.
+    """
     if table_exists(conn, table):
         return
+    if key and not text_key_constraint and any(
+            columns[k].upper().startswith("VARCHAR") for k in key):
+        key = None
     cols = ", ".join(f"{q(c)} {t}" + (" NOT NULL" if key and c in key else "")
                      for c, t in columns.items())
     pk = f", PRIMARY KEY ({', '.join(q(k) for k in key)})" if key else ""
@@ -133,7 +142,14 @@ def merge_sql(table: str, staging: str, keys: list[str], columns: dict[str, str]
     overwritten.
     """
     add = add or []
-    on = " AND ".join(f"t.{q(k)} = {_cast(k, columns[k])}" for k in keys)
+    conds = []
+    for k in keys:
+        conds.append(f"t.{q(k)} = {_cast(k, columns[k])}")
+        if columns[k].upper().startswith("VARCHAR"):
+            # Text keys that differ only in trailing spaces are distinct keys, but
+            # SQL's PAD SPACE comparison calls them equal; their lengths differ.
+            conds.append(f"LENGTH(t.{q(k)}) = LENGTH({_cast(k, columns[k])})")
+    on = " AND ".join(conds)
     sets = ", ".join(
         f"{q(c)} = t.{q(c)} + {_cast(c, columns[c])}" if c in add else f"{q(c)} = {_cast(c, columns[c])}"
         for c in columns if c not in keys)
@@ -184,7 +200,7 @@ class OffsetStore:
     def __init__(self, spark: SparkSession, target: JdbcTarget, table: str = "consumer_offsets"):
         self.spark, self.target, self.table = spark, target, table
         with connection(spark, target) as c:
-            create_table(c, table, self.COLUMNS, self.KEY)
+            create_table(c, table, self.COLUMNS, self.KEY, text_key_constraint=True)
 
     def load(self, group: str, topic: str) -> dict[int, int]:
         """``partition -> next_offset`` of a group on a topic (one row per partition)."""
