@@ -19,7 +19,11 @@ _BLK = "_blk"
 
 
 def with_block(df: DataFrame, order_col: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    return df.withColumn(_BLK, F.floor(F.col(order_col) / F.lit(block_size)).cast("long"))
+    """Adds the block id ``order_col div block_size``: exact 64-bit arithmetic, and never
+    null, so the optimizer adds no null filter that would stop identical exchanges
+    of the two branches from being shared."""
+    blk = F.expr(f"`{order_col}` div {int(block_size)}")
+    return df.withColumn(_BLK, F.coalesce(blk, F.lit(0).cast("long")))
 
 
 def positions(df: DataFrame, order_col: str, group_cols: list[str],

@@ -94,11 +94,14 @@ def topic_records(log: DataFrame, topic: str) -> DataFrame:
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per record identity; redelivered copies are dropped.
 
-    Planned as a partial and final hash aggregate on the record id, so copies
-    inside one input split are removed before the shuffle, and the shuffle key
-    (topic, partition, offset) spreads evenly even when one partition is hot.
+    A redelivered copy repeats its record exactly, so the whole projected row
+    is the grouping key: Spark plans a hash aggregate with a map-side partial
+    step (copies inside one split go before the shuffle) and needs no sort.
+    Keeping payload bytes through ``first()`` would force a sort-based
+    aggregate on both sides of the shuffle. Project the columns a query needs
+    before calling this, so only those are shuffled.
     """
-    return log.dropDuplicates(RECORD_ID)
+    return log.distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:

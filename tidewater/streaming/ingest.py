@@ -31,7 +31,6 @@ from tidewater.operators import orders, words
 from tidewater.sinks import jdbc
 from tidewater.sinks.text import print_preview
 from tidewater.sources.jdbc import JdbcTarget
-from tidewater.sources.log import RECORD_ID
 
 
 class ExpiredPosition(RuntimeError):
@@ -87,7 +86,7 @@ class LogBatchJob:
             recs = recs.filter(keep).drop("start_offset")
         elif self.on_missing == "skip":
             recs = recs.limit(0)
-        return recs.dropDuplicates(RECORD_ID)
+        return recs.distinct()
 
     def run(self, batch: DataFrame, batch_id: int,
             write: Callable[[DataFrame, dict[int, int], dict[int, int]], None]) -> None:
