@@ -70,4 +70,5 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     Meant for control tables (stored positions, retention marks, batch lists)
     whose size follows the number of partitions or intervals, not the data.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
