@@ -38,6 +38,8 @@ CASES = [
     ("catchup_batches", offsets.catchup_batches, offsets.CATCHUP_BATCHES_SQL),
     ("resumable_count", offsets.resumable_count, offsets.RESUMABLE_COUNT_SQL),
     ("word_count_running", words.word_count_running, words.WORD_COUNT_RUNNING_SQL),
+    ("tsv_malformed_lines", lines.tsv_malformed_lines, lines.TSV_MALFORMED_LINES_SQL),
+    ("group_tsv_lines", lines.group_tsv_lines, lines.GROUP_TSV_LINES_SQL),
 ]
 
 

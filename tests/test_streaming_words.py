@@ -107,3 +107,56 @@ def test_streamed_log_word_counts_match_batch(spark, data_root, scratch):
     got = plain_rows((b, w, n) for (b, w), n in latest.items())
     assert_same(got, rows_of(plans.word_count_per_batch(spark, folder)))
     assert os.path.isdir(f"{scratch}/ckpt/state")
+
+
+def test_keyed_fold_running_total_and_removal(spark, scratch):
+    from tidewater.streaming.state import keyed_fold, running_sum_fold
+
+    src = f"{scratch}/in"
+    schema = pa.schema([("k", pa.string()), ("v", pa.int64())])
+    batches = [[{"k": "a", "v": 1}, {"k": "b", "v": 2}], [{"k": "a", "v": 3}],
+               [{"k": "b", "v": -2}, {"k": "c", "v": 5}]]
+    write_batches(src, batches, schema)
+    stream = spark.readStream.schema("k string, v bigint").option("maxFilesPerTrigger", 1).parquet(src)
+
+    def fold(values, old):
+        total = running_sum_fold(values, old)
+        return None if total == 0 else total
+
+    latest, sink = collector()
+    q = (keyed_fold(stream, "k", "v", fold).writeStream.outputMode("update")
+         .option("checkpointLocation", f"{scratch}/ckpt").foreachBatch(sink)
+         .trigger(availableNow=True).start())
+    drain(q)
+    assert latest == {("a",): 4, ("b",): 2, ("c",): 5}
+    # b reached zero in the last batch: it was removed, so it was not re-emitted.
+    write_batches(src, [[{"k": "b", "v": 7}]], schema, start=3)
+    latest2, sink2 = collector()
+    q = (keyed_fold(spark.readStream.schema("k string, v bigint").option("maxFilesPerTrigger", 1)
+                    .parquet(src), "k", "v", fold).writeStream.outputMode("update")
+         .option("checkpointLocation", f"{scratch}/ckpt").foreachBatch(sink2)
+         .trigger(availableNow=True).start())
+    drain(q)
+    assert latest2 == {("b",): 7}
+
+
+def test_sliding_sum_by_key(spark):
+    from tidewater.operators.keyed import sliding_sum_by_key, with_unit_weight
+
+    df = spark.createDataFrame([(at(1), "x", 2), (at(3), "x", 5), (at(7), "y", 1)],
+                               "ts timestamp, k string, v bigint")
+    got = sorted((int(r.window_start.timestamp()), r.k, r.total)
+                 for r in sliding_sum_by_key(df, "ts", "k", "v", "6 seconds", "4 seconds").collect())
+    assert got == [(-2, "x", 7), (2, "x", 5), (2, "y", 1), (6, "y", 1)]
+    assert with_unit_weight(df).agg({"n": "sum"}).first()[0] == 3
+
+
+def test_kafka_reader_options():
+    from tidewater.sources.log import consumer_group_options, kafka_options
+
+    opts = consumer_group_options("broker:9092", "words", "wc-receiver")
+    assert opts["subscribe"] == "words" and opts["startingOffsets"] == "latest"
+    assert opts["groupIdPrefix"] == "wc-receiver" and opts["minPartitions"] == "3"
+    assigned = kafka_options("broker:9092", assign_json='{"orders":[0,1]}',
+                             starting_offsets='{"orders":{"0":5,"1":-2}}')
+    assert "subscribe" not in assigned and assigned["assign"] == '{"orders":[0,1]}'

@@ -101,6 +101,26 @@ def collect_by_key(df: DataFrame, k: str = "k", v: str = "v") -> DataFrame:
                              F.count(F.lit(1)).alias("n"))
 
 
+def sliding_sum_by_key(df: DataFrame, ts: str, k: str, v: str, length: str, slide: str
+                       ) -> DataFrame:
+    """Per key and sliding window ending on multiples of ``slide``: the sum of ``v``.
+
+    Works on batch and streaming frames; a line counts in every window that
+    holds its time.
+    """
+    from tidewater.functions.time import sliding_end_aligned
+
+    return (df.groupBy(sliding_end_aligned(ts, length, slide).alias("w"), k)
+            .agg(F.sum(F.col(v).cast("long")).alias("total"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    k, "total"))
+
+
+def with_unit_weight(df: DataFrame, out: str = "n") -> DataFrame:
+    """Pairs each row with the weight 1, ready for a keyed sum."""
+    return df.withColumn(out, F.lit(1).cast("long"))
+
+
 def add_rank(df: DataFrame, group_cols: list[str], order: list, out: str = "rank") -> DataFrame:
     """``row_number`` within each group in the given order."""
     return df.withColumn(out, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))

@@ -18,6 +18,16 @@ def project_composite_key(spark: SparkSession, folder: str) -> DataFrame:
     return lines.composite_key(table(spark, folder, TSV_LINES))
 
 
+def tsv_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines left out of the grouping because fewer than three fields remain, kept aside."""
+    return lines.malformed_lines(table(spark, folder, TSV_LINES))
+
+
+def group_tsv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The grouping rendered as text lines ``key:List(v1, v2, ...)``."""
+    return lines.list_lines(lines.group_tsv(table(spark, folder, TSV_LINES)))
+
+
 TSV_FIELDS = r"""
 WITH f AS (SELECT CASE WHEN value = '' THEN ['']
                        WHEN regexp_replace(value, '\t+$', '') = '' THEN []
@@ -33,3 +43,13 @@ GROUP_TSV_SQL = TSV_FIELDS + """
 SELECT fs[1] || '_' || fs[2] AS "key", list(fs[3] ORDER BY fs[3]) AS vals, count(*) AS n
 FROM f WHERE len(fs) >= 3 GROUP BY 1
 """
+
+TSV_MALFORMED_LINES_SQL = TSV_FIELDS.replace("SELECT CASE", "SELECT value, CASE") + """
+SELECT value FROM f WHERE len(fs) < 3
+"""
+
+GROUP_TSV_LINES_SQL = TSV_FIELDS + """
+SELECT fs[1] || '_' || fs[2] || ':List(' || array_to_string(list(fs[3] ORDER BY fs[3]), ', ')
+       || ')' AS value
+FROM f WHERE len(fs) >= 3 GROUP BY fs[1] || '_' || fs[2]
+"""

@@ -68,6 +68,17 @@ def kafka_options(bootstrap_servers: str, topics: list[str] | None = None,
     return opts
 
 
+def consumer_group_options(bootstrap_servers: str, topic: str, group: str,
+                           consumer_threads: int = 3) -> dict[str, str]:
+    """Options to read ``topic`` as a named consumer group that starts at the log's end.
+
+    The group's position lives in the query checkpoint; ``consumer_threads``
+    becomes the minimum number of Spark partitions reading the topic.
+    """
+    return kafka_options(bootstrap_servers, topics=[topic], starting_offsets="latest",
+                         group_id_prefix=group, min_partitions=consumer_threads)
+
+
 def stream_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     """A streaming log frame from Kafka (needs the Kafka connector on the classpath)."""
     return spark.readStream.format("kafka").options(**options).load().select(*LOG_COLUMNS)
