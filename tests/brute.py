@@ -300,3 +300,17 @@ def sink_lines(folder):
         q = abs(s) // c * (1 if s >= 0 else -1)
         out.append((k, ("null" if k is None else k) + "===》" + java_double(float(q))))
     return out
+
+
+def decode_messages(folder):
+    return [(r["topic"], r["partition"], r["offset"], text(r["key"]), text(r["value"]))
+            for r in records(folder)]
+
+
+def filter_contains(folder):
+    out = []
+    for r in records(folder, "orders"):
+        s = text(r["value"])
+        if s is not None and "," in s:
+            out.append((r["partition"], r["offset"], s))
+    return out

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tidewater.plans import keyed, orders, words
+from tidewater.plans import keyed, log, orders, words
 from tests import brute
 from tests.conftest import assert_same, plain_rows, rows_of
 
@@ -25,6 +25,8 @@ CASES = [
     ("ingest_idempotent", orders.ingest_idempotent, brute.ingest_idempotent),
     ("upsert_change_summary", orders.upsert_change_summary, brute.change_summary),
     ("sink_lines", keyed.sink_lines, brute.sink_lines),
+    ("decode_messages", log.decode_messages, brute.decode_messages),
+    ("filter_contains", orders.filter_contains, brute.filter_contains),
 ]
 
 

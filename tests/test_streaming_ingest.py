@@ -200,3 +200,33 @@ def test_land_raw_once(spark, data_root, scratch):
     run(ingest.land_raw(stream_log_files(spark, f"{scratch}/log", 1), out, f"{scratch}/c",
                         trigger={"availableNow": True}))
     assert_same(rows_of(spark.read.parquet(out).select(*cols)), expected)
+
+
+def test_consumer_group_word_count_stream(spark, data_root, scratch):
+    from tidewater.plans import words as word_plans
+
+    folder = f"{data_root}/sf0.01"
+    marks = spark.read.parquet(f"{folder}/retention_marks.parquet")
+    _replay_log(folder, f"{scratch}/log")
+    target = derby()
+    store = jdbc.OffsetStore(spark, target)
+    _seed_positions(spark, store, folder, "wc-receiver")
+    job = ingest.LogBatchJob(store, "wc-receiver", "words", on_expired="skip", on_missing="skip",
+                             marks=marks)
+    run(ingest.consumer_group_word_count(stream_log_files(spark, f"{scratch}/log", 1), job, target,
+                                         "wc", f"{scratch}/c", preview_rows=3,
+                                         trigger={"availableNow": True}))
+    assert_same(table_rows(spark, target, "wc"),
+                rows_of(word_plans.word_count_consumer_group(spark, folder)))
+
+
+def test_append_new_records_is_idempotent(spark, data_root, scratch):
+    from tidewater.sinks.tables import append_new_records
+
+    folder = f"{data_root}/sf0.001"
+    recs = log_plans.land_topic_raw(spark, folder)
+    out = f"{scratch}/landed"
+    assert append_new_records(recs, out) == recs.count()
+    assert append_new_records(recs, out) == 0
+    cols = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType"]
+    assert_same(rows_of(spark.read.parquet(out).select(*cols)), rows_of(recs))
