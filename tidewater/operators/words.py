@@ -83,25 +83,24 @@ def running_snapshots(df: DataFrame, ts: str, text: str, splitter: Splitter,
     b_i holds for every non-empty interval in [b_i, b_{i+1}). Each such run is
     expanded over its intervals and kept where an interval holds a line, so
     the output is built without pairing every word with every interval.
+    Interval arithmetic is on epoch microseconds (plain integers).
     """
-    step_us = int(round(_length_seconds(length) * 1_000_000))
+    from tidewater.session import broadcast_if_small
+
+    step = int(round(_length_seconds(length) * 1_000_000))
     lines = df.select(interval_start(ts, length).alias("batch_start"), text)
-    nonempty = lines.select("batch_start").distinct()
-    last = nonempty.select(F.max("batch_start")).scalar()
+    nonempty = lines.select(F.unix_micros("batch_start").alias("b")).distinct()
+    last = nonempty.select(F.max("b")).scalar()
     per = count_words(tokenize(lines, text, splitter, ["batch_start"], False, "word"),
-                      ["batch_start"])
-    w = Window.partitionBy("word").orderBy("batch_start")
+                      ["batch_start"]).withColumn("b", F.unix_micros("batch_start"))
+    w = Window.partitionBy("word").orderBy("b")
     runs = (per.withColumn("total", F.sum("n").over(
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .withColumn("until", F.coalesce(
-                F.lead("batch_start").over(w) - F.expr(f"make_dt_interval(0, 0, 0, {step_us / 1e6})"),
-                last)))
-    expanded = runs.select(
-        F.explode(F.sequence("batch_start", "until",
-                             F.expr(f"make_dt_interval(0, 0, 0, {step_us / 1e6})"))).alias("batch_start"),
-        "word", F.col("total").alias("n"))
-    from tidewater.session import broadcast_if_small
-    return expanded.join(broadcast_if_small(nonempty), "batch_start", "left_semi")
+            .withColumn("until", F.coalesce(F.lead("b").over(w) - F.lit(step), last)))
+    expanded = runs.select(F.explode(F.sequence("b", "until", F.lit(step))).alias("b"),
+                           "word", F.col("total").alias("n"))
+    kept = expanded.join(broadcast_if_small(nonempty), "b", "left_semi")
+    return kept.select(F.timestamp_micros("b").alias("batch_start"), "word", "n")
 
 
 def _length_seconds(length: str) -> float:
