@@ -103,7 +103,7 @@ def test_streamed_log_word_counts_match_batch(spark, data_root, scratch):
     write_batches(src, split_evenly(t.to_pylist(), 4), t.schema)
     latest, sink = collector()
     drain(sw.per_interval_word_count(stream_log_files(spark, src, 1), f"{scratch}/ckpt",
-                                     sink=sink, trigger={"availableNow": True}))
+                                     sink=sink, trigger={"availableNow": True}, preview_rows=10))
     got = plain_rows((b, w, n) for (b, w), n in latest.items())
     assert_same(got, rows_of(plans.word_count_per_batch(spark, folder)))
     assert os.path.isdir(f"{scratch}/ckpt/state")

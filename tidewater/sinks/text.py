@@ -20,3 +20,17 @@ def print_preview(df: DataFrame, order: list, n: int = 10, label: str = "") -> N
     print(f"-------- {label} --------")
     for r in rows:
         print(tuple(r))
+
+
+def with_preview(sink, order: list, n: int = 10):
+    """A ``foreachBatch`` function that prints each batch's first ``n`` rows, then calls ``sink``."""
+    def run(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            if not df.isEmpty():
+                print_preview(df, order, n, f"batch {batch_id}")
+                if sink is not None:
+                    sink(df, batch_id)
+        finally:
+            df.unpersist()
+    return run

@@ -78,8 +78,17 @@ def windowed_word_count(lines: DataFrame, checkpoint: str, sink: BatchSink | Non
 def per_interval_word_count(records: DataFrame, checkpoint: str, sink: BatchSink | None = None,
                             query_name: str | None = None, length: str = "4 seconds",
                             topic: str = "words", dedupe_delay: str | None = None,
-                            mode: str = "update", trigger: dict | None = None) -> StreamingQuery:
-    """Space-split word counts per interval of record time from a log stream."""
+                            mode: str = "update", trigger: dict | None = None,
+                            preview_rows: int = 0) -> StreamingQuery:
+    """Space-split word counts per interval of record time from a log stream.
+
+    With ``preview_rows`` each non-empty batch's changed counts are previewed
+    (most frequent first) before they reach ``sink``.
+    """
+    if preview_rows and sink is not None:
+        from tidewater.sinks.text import with_preview
+
+        sink = with_preview(sink, [F.col("n").desc(), "batch_start", "word"], preview_rows)
     recs = dedupe_records(records.filter(F.col("topic") == topic), dedupe_delay)
     msgs = recs.select("timestamp", utf8_text("value").alias("text"))
     counts = words.word_count_per_interval(msgs, "timestamp", "text", split_space, length)
