@@ -230,3 +230,18 @@ def test_append_new_records_is_idempotent(spark, data_root, scratch):
     assert append_new_records(recs, out) == 0
     cols = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType"]
     assert_same(rows_of(spark.read.parquet(out).select(*cols)), rows_of(recs))
+
+
+def test_staged_repeats_land_once(spark):
+    target = derby()
+    rows = spark.createDataFrame([("orders", 0, 1, "a", "1"), ("orders", 0, 1, "a", "1"),
+                                  ("orders", 0, 2, "a,b", "2")],
+                                 "topic string, partition int, offset bigint, name string, id string")
+    with jdbc.connection(spark, target) as c:
+        jdbc.create_table(c, "mydata", ingest.LEDGER_COLUMNS, ["topic", "partition", "offset"])
+    staging = jdbc.stage(rows, target)
+    with jdbc.connection(spark, target) as c:
+        assert jdbc.insert_select(c, "mydata", staging, ingest.LEDGER_COLUMNS) == 2
+    counts = spark.createDataFrame([("k", 2), ("k", 2), ("k ", 5)], "orderid string, name string")
+    jdbc.upsert(counts.select("orderid", "name"), target, "reg", ["orderid"], ingest.REGISTRY_COLUMNS)
+    assert table_rows(spark, target, "reg") == [("k", "2"), ("k ", "5")]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +10,14 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "tidewater", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "tidewater", extra: dict | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """Create (or reuse) a session with the settings the library relies on.
 
     UTC session time (interval arithmetic is on epoch-aligned instants), AQE with
-    partition coalescing and skew-join splitting, and no web UI.
+    partition coalescing and skew-join splitting, and no web UI. With
+    ``rocksdb_state`` streaming state lives in RocksDB on local disk (with
+    changelog checkpoints), for key sets larger than executor memory.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +32,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        conf["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
@@ -57,13 +62,6 @@ def checkpoint_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder (reliable checkpoint)."""
-    spark = df.sparkSession
-    spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd-{uuid.uuid4().hex}")
-    return df.checkpoint(eager=True)
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint ``df`` for broadcast only after counting it; otherwise leave it to a shuffle join.
 

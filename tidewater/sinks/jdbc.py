@@ -130,13 +130,30 @@ def drop_table(conn, table: str) -> None:
     conn.createStatement().execute(f"DROP TABLE {q(table)}")
 
 
-def _cast(col: str, sql_type: str) -> str:
-    return f"CAST(s.{q(col)} AS {sql_type})"
+def _distinct_select(staging: str, columns: dict[str, str]) -> str:
+    cols = ", ".join(f"CAST(s.{q(c)} AS {t})" for c, t in columns.items())
+    return f"SELECT DISTINCT {cols} FROM {q(staging)} s"
 
 
-def merge_sql(table: str, staging: str, keys: list[str], columns: dict[str, str],
+def dedupe_staged(conn, staging: str, columns: dict[str, str]) -> str:
+    """Copy the staged rows, each once, into a typed table; returns its name.
+
+    Spark's JDBC writer commits each task's rows; a task that is retried after
+    its executor was lost can stage the same rows twice. Every staged row is
+    unique by its key, so repeats are exact copies and ``DISTINCT`` drops them.
+    The copy is a base table because some engines accept nothing else as a
+    ``MERGE`` source.
+    """
+    name = f"{staging}_d"
+    create_table(conn, name, columns)
+    cols = ", ".join(q(c) for c in columns)
+    execute(conn, f"INSERT INTO {q(name)} ({cols}) {_distinct_select(staging, columns)}")
+    return name
+
+
+def merge_sql(table: str, source: str, keys: list[str], columns: dict[str, str],
               add: list[str] | None = None) -> str:
-    """``MERGE`` of ``staging`` into ``table`` on ``keys``.
+    """``MERGE`` of the typed, de-duplicated ``source`` into ``table`` on ``keys``.
 
     Columns in ``add`` are summed with the existing value; the others are
     overwritten.
@@ -144,22 +161,31 @@ def merge_sql(table: str, staging: str, keys: list[str], columns: dict[str, str]
     add = add or []
     conds = []
     for k in keys:
-        conds.append(f"t.{q(k)} = {_cast(k, columns[k])}")
+        conds.append(f"t.{q(k)} = s.{q(k)}")
         if columns[k].upper().startswith("VARCHAR"):
             # Text keys that differ only in trailing spaces are distinct keys, but
             # SQL's PAD SPACE comparison calls them equal; their lengths differ.
-            conds.append(f"LENGTH(t.{q(k)}) = LENGTH({_cast(k, columns[k])})")
+            conds.append(f"LENGTH(t.{q(k)}) = LENGTH(s.{q(k)})")
     on = " AND ".join(conds)
     sets = ", ".join(
-        f"{q(c)} = t.{q(c)} + {_cast(c, columns[c])}" if c in add else f"{q(c)} = {_cast(c, columns[c])}"
+        f"{q(c)} = t.{q(c)} + s.{q(c)}" if c in add else f"{q(c)} = s.{q(c)}"
         for c in columns if c not in keys)
     ins_cols = ", ".join(q(c) for c in columns)
-    ins_vals = ", ".join(_cast(c, t) for c, t in columns.items())
-    return (f"MERGE INTO {q(table)} t USING {q(staging)} s ON {on} "
+    ins_vals = ", ".join(f"s.{q(c)}" for c in columns)
+    return (f"MERGE INTO {q(table)} t USING {q(source)} s ON {on} "
             f"WHEN MATCHED THEN UPDATE SET {sets} "
             f"WHEN NOT MATCHED THEN INSERT ({ins_cols}) VALUES ({ins_vals})")
 
 
+def merge_staged(conn, table: str, staging: str, keys: list[str], columns: dict[str, str],
+                 add: list[str] | None = None) -> int:
+    """De-duplicate ``staging`` and ``MERGE`` it into ``table`` inside ``conn``'s transaction."""
+    source = dedupe_staged(conn, staging, columns)
+    n = execute(conn, merge_sql(table, source, keys, columns, add))
+    drop_table(conn, source)
+    return n
+
+
 def upsert(df: DataFrame, target: JdbcTarget, table: str, keys: list[str],
            columns: dict[str, str], add: list[str] | None = None, conn=None) -> None:
     """Upsert ``df`` into ``table`` on ``keys`` with one ``MERGE``.
@@ -170,20 +196,20 @@ def upsert(df: DataFrame, target: JdbcTarget, table: str, keys: list[str],
     staging = stage(df.select(*columns), target)
     try:
         if conn is not None:
-            execute(conn, merge_sql(table, staging, keys, columns, add))
+            merge_staged(conn, table, staging, keys, columns, add)
         else:
             with connection(spark, target) as c:
                 create_table(c, table, columns, keys)
-                execute(c, merge_sql(table, staging, keys, columns, add))
+                merge_staged(c, table, staging, keys, columns, add)
     finally:
         with connection(spark, target, transactional=False) as c:
             drop_table(c, staging)
 
 
 def insert_select(conn, table: str, staging: str, columns: dict[str, str]) -> int:
+    """Append the staged rows, each once, to ``table``."""
     cols = ", ".join(q(c) for c in columns)
-    vals = ", ".join(_cast(c, t) for c, t in columns.items())
-    return execute(conn, f"INSERT INTO {q(table)} ({cols}) SELECT {vals} FROM {q(staging)} s")
+    return execute(conn, f"INSERT INTO {q(table)} ({cols}) {_distinct_select(staging, columns)}")
 
 
 class PositionConflict(RuntimeError):

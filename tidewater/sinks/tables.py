@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import broadcast_if_small
 from tidewater.sources.log import RECORD_ID
 
 
@@ -24,7 +25,7 @@ def append_new_records(records: DataFrame, path: str, partition_by: str = "topic
         bounds = records.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"),
                                                            F.max("offset").alias("_hi"))
         landed = (spark.read.parquet(path).select(*RECORD_ID)
-                  .join(F.broadcast(bounds), ["topic", "partition"])
+                  .join(broadcast_if_small(bounds), ["topic", "partition"])
                   .filter(F.col("offset").between(F.col("_lo"), F.col("_hi")))
                   .select(*RECORD_ID))
         fresh = records.join(landed, RECORD_ID, "left_anti")

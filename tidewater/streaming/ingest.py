@@ -132,8 +132,8 @@ def resumable_count(stream: DataFrame, job: LogBatchJob, target: JdbcTarget, tab
             staging = jdbc.stage(counts, target)
             try:
                 def tx(conn):
-                    jdbc.execute(conn, jdbc.merge_sql(table, staging, ["batch_start"],
-                                                      COUNT_COLUMNS, add=["n"]))
+                    jdbc.merge_staged(conn, table, staging, ["batch_start"], COUNT_COLUMNS,
+                                      add=["n"])
                     if job.before_commit is not None:
                         job.before_commit(batch_id)
                 job.commit(stored, ends, batch_id, tx)
@@ -225,8 +225,8 @@ def consumer_group_word_count(stream: DataFrame, job: LogBatchJob, target: JdbcT
             staging = jdbc.stage(counts, target)
             try:
                 def tx(conn):
-                    jdbc.execute(conn, jdbc.merge_sql(table, staging, ["batch_start", "word"],
-                                                      WORD_COLUMNS, add=["n"]))
+                    jdbc.merge_staged(conn, table, staging, ["batch_start", "word"],
+                                      WORD_COLUMNS, add=["n"])
                 job.commit(stored, ends, batch_id, tx)
             finally:
                 with jdbc.connection(spark, target, transactional=False) as c:
