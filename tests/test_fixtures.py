@@ -186,3 +186,33 @@ def test_log_profiles_on_a_tiny_log(spark):
     skew = log_profile.key_skew_profile(log).first()
     assert (skew.records, skew.null_keys, skew.distinct_keys_estimate) == (3, 1, 1.0)
     assert abs(skew.top_key_share - 2 / 3) < 1e-9
+
+
+def test_blocked_scans_match_plain_windows(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from tidewater.operators import ordered
+
+    rng = random.Random(7)
+    rows = []
+    for g in range(3):
+        offs = sorted(rng.sample(range(0, 400), 120))
+        rows += [(g, o, rng.randint(0, 50)) for o in offs]
+    df = spark.createDataFrame(rows, "g int, o bigint, t bigint")
+    w = Window.partitionBy("g").orderBy("o")
+    plain_pos = {(r.g, r.o): r.p for r in df.select("g", "o", (F.row_number().over(w) - 1).alias("p")).collect()}
+    plain_max = {(r.g, r.o): r.m for r in df.select(
+        "g", "o", F.max("t").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("m")).collect()}
+    for block in (2, 3, 16, 1000):
+        got = {(r.g, r.o): r.pos for r in ordered.positions(df, "o", ["g"], block).collect()}
+        assert got == plain_pos, block
+        got = {(r.g, r.o): r.prior_max for r in ordered.prior_max(df, "t", "o", ["g"], block).collect()}
+        assert got == plain_max, block
+        gaps = sorted((r.g, r.prev, r.next) for r in ordered.successor_gaps(df, "o", ["g"], block).collect())
+        by = {}
+        for g, o, _ in rows:
+            by.setdefault(g, []).append(o)
+        expect = sorted((g, a, b) for g, os in by.items() for a, b in zip(os, os[1:]) if b > a + 1)
+        assert gaps == expect, block

@@ -2,28 +2,57 @@
 
 Window functions partitioned by a log partition put all of that partition in
 one task; a hot partition then stalls the job. These helpers cut the ordering
-column into fixed-width blocks, work inside each block (at most ``block_size``
-distinct values), and carry the result across blocks with a second, much
-smaller window over per-block summaries (one row per block).
+column into fixed-width blocks and work inside each block (at most
+``block_size`` distinct values per window). Results are carried across blocks
+through per-block summaries, themselves grouped into super-blocks of
+``block_size`` blocks, so every window sees at most ``block_size`` rows: a
+carry within a super-block, then a carry across super-blocks (one row each).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import broadcast_if_small
 
 DEFAULT_BLOCK = 1 << 16
 _BLK = "_blk"
+_SUP = "_sup"
+
+
+def _div(c: str, n: int) -> Column:
+    """``c div n``: exact 64-bit arithmetic, and never null, so the optimizer adds no
+    null filter that would stop identical exchanges of two branches from being shared."""
+    return F.coalesce(F.expr(f"`{c}` div {int(n)}"), F.lit(0).cast("long"))
 
 
 def with_block(df: DataFrame, order_col: str, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """Adds the block id ``order_col div block_size``: exact 64-bit arithmetic, and never
-    null, so the optimizer adds no null filter that would stop identical exchanges
-    of the two branches from being shared."""
-    blk = F.expr(f"`{order_col}` div {int(block_size)}")
-    return df.withColumn(_BLK, F.coalesce(blk, F.lit(0).cast("long")))
+    """Adds the block id ``order_col div block_size``."""
+    return df.withColumn(_BLK, _div(order_col, block_size))
+
+
+def _before(group_cols: list[str], order: str) -> Window:
+    return Window.partitionBy(*group_cols).orderBy(order).rowsBetween(
+        Window.unboundedPreceding, -1)
+
+
+def _carry(blocks: DataFrame, group_cols: list[str], value: str, agg, block_size: int,
+           out: str) -> DataFrame:
+    """Per block: ``agg`` of ``value`` over all earlier blocks of the group (exclusive)."""
+    b = blocks.withColumn(_SUP, _div(_BLK, block_size))
+    inner = b.select(*group_cols, _SUP, _BLK,
+                     agg(value).over(_before([*group_cols, _SUP], _BLK)).alias("_in"))
+    sups = b.groupBy(*group_cols, _SUP).agg(agg(value).alias("_sv"))
+    outer = sups.select(*group_cols, _SUP, agg("_sv").over(_before(group_cols, _SUP)).alias("_out"))
+    return inner.join(outer, [*group_cols, _SUP]).select(
+        *group_cols, _BLK, _combine(agg, F.col("_in"), F.col("_out")).alias(out))
+
+
+def _combine(agg, a: Column, b: Column) -> Column:
+    if agg is F.sum:
+        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+    return F.greatest(a, b)
 
 
 def positions(df: DataFrame, order_col: str, group_cols: list[str],
@@ -37,9 +66,7 @@ def positions(df: DataFrame, order_col: str, group_cols: list[str],
     local = b.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*keys).orderBy(order_col)) - 1)
     counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy(_BLK).rowsBetween(
-        Window.unboundedPreceding, -1)
-    bases = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    bases = _carry(counts, group_cols, "_n", F.sum, block_size, "_base")
     return (local.join(broadcast_if_small(bases), keys)
             .withColumn(out, (F.col("_base") + F.col("_local")).cast("long"))
             .drop("_base", "_local", _BLK))
@@ -54,9 +81,7 @@ def prior_max(df: DataFrame, value_col: str, order_col: str, group_cols: list[st
         Window.unboundedPreceding, -1)
     local = b.withColumn("_inner", F.max(value_col).over(within))
     blocks = b.groupBy(*keys).agg(F.max(value_col).alias("_bmax"))
-    before = Window.partitionBy(*group_cols).orderBy(_BLK).rowsBetween(
-        Window.unboundedPreceding, -1)
-    carried = blocks.select(*keys, F.max("_bmax").over(before).alias("_outer"))
+    carried = _carry(blocks, group_cols, "_bmax", F.max, block_size, "_outer")
     return (local.join(broadcast_if_small(carried), keys)
             .withColumn(out, F.greatest("_inner", "_outer"))
             .drop("_inner", "_outer", _BLK))
@@ -66,16 +91,17 @@ def successor_gaps(df: DataFrame, order_col: str, group_cols: list[str],
                    block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Pairs of consecutive distinct values ``a < b`` with ``b > a + 1``.
 
-    Returns ``group_cols`` plus ``prev`` and ``next``.
+    Returns ``group_cols`` plus ``prev`` and ``next``. Inside a block the
+    predecessor comes from ``lag``; the first value of a block pairs with the
+    largest value of all earlier blocks.
     """
     b = with_block(df.select(*group_cols, order_col), order_col, block_size)
     keys = [*group_cols, _BLK]
     w = Window.partitionBy(*keys).orderBy(order_col)
-    inner = (b.select(*group_cols, F.lag(order_col).over(w).alias("prev"),
-                      F.col(order_col).alias("next")))
+    inner = b.select(*group_cols, F.lag(order_col).over(w).alias("prev"),
+                     F.col(order_col).alias("next"))
     blocks = b.groupBy(*keys).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
-    wb = Window.partitionBy(*group_cols).orderBy(_BLK)
-    outer = blocks.select(*group_cols, F.lag("_hi").over(wb).alias("prev"),
-                          F.col("_lo").alias("next"))
+    carried = _carry(blocks, group_cols, "_hi", F.max, block_size, "prev")
+    outer = blocks.join(carried, keys).select(*group_cols, "prev", F.col("_lo").alias("next"))
     return (inner.unionByName(outer)
             .filter(F.col("prev").isNotNull() & (F.col("next") > F.col("prev") + 1)))
