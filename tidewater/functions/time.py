@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _seconds(duration: str | int | float) -> float:
+def seconds(duration: str | int | float) -> float:
+    """A duration such as ``"4 seconds"`` or ``"1 minute"`` in seconds."""
     if isinstance(duration, (int, float)):
         return float(duration)
     num, unit = duration.strip().split()
@@ -21,16 +22,17 @@ def _seconds(duration: str | int | float) -> float:
     return float(num) * scale
 
 
-def _micros(duration: str | int | float) -> int:
-    return int(round(_seconds(duration) * 1_000_000))
+def micros(duration: str | int | float) -> int:
+    """A duration in whole microseconds."""
+    return int(round(seconds(duration) * 1_000_000))
 
 
 def interval_start(ts: Column | str, length: str | int | float) -> Column:
     """Start of the epoch-aligned interval of ``length`` holding ``ts``."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    d = _micros(length)
-    us = F.unix_micros(t)
-    return F.timestamp_micros(us - F.pmod(us, F.lit(d)))
+    d = micros(length)
+    us = F.unixmicros(t)
+    return F.timestampmicros(us - F.pmod(us, F.lit(d)))
 
 
 def tumbling(ts: Column | str, length: str) -> Column:
@@ -42,5 +44,5 @@ def tumbling(ts: Column | str, length: str) -> Column:
 def sliding_end_aligned(ts: Column | str, length: str, slide: str) -> Column:
     """Sliding ``window`` struct whose windows end on multiples of ``slide``."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    start_us = (-_micros(length)) % _micros(slide)
+    start_us = (-micros(length)) % micros(slide)
     return F.window(t, length, slide, f"{start_us} microseconds")

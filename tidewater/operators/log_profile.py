@@ -80,9 +80,9 @@ def offset_gaps(log: DataFrame, block_size: int = ordered.DEFAULT_BLOCK) -> Data
 def late_arrivals(log: DataFrame, threshold: str = "10 seconds",
                   block_size: int = ordered.DEFAULT_BLOCK) -> DataFrame:
     """Records whose time lies more than ``threshold`` behind the latest earlier offset."""
-    from tidewater.functions.time import _micros
+    from tidewater.functions.time import micros
 
-    limit_us = _micros(threshold)
+    limit_us = micros(threshold)
     rec = distinct_records(log.select(*RECORD_ID, "timestamp"))
     pm = ordered.prior_max(rec, "timestamp", "offset", ["topic", "partition"], block_size)
     lateness = F.unix_micros("prior_max") - F.unix_micros("timestamp")

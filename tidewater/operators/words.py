@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.split import split_space, split_whitespace
-from tidewater.functions.time import interval_start, sliding_end_aligned
+from tidewater.functions.time import interval_start, micros, sliding_end_aligned
 
 Splitter = Callable[[Column | str], Column]
 
@@ -87,7 +87,7 @@ def running_snapshots(df: DataFrame, ts: str, text: str, splitter: Splitter,
     """
     from tidewater.session import broadcast_if_small
 
-    step = int(round(_length_seconds(length) * 1_000_000))
+    step = micros(length)
     lines = df.select(interval_start(ts, length).alias("batch_start"), text)
     nonempty = lines.select(F.unix_micros("batch_start").alias("b")).distinct()
     last = nonempty.select(F.max("b")).scalar()
@@ -101,8 +101,3 @@ def running_snapshots(df: DataFrame, ts: str, text: str, splitter: Splitter,
                            "word", F.col("total").alias("n"))
     kept = expanded.join(broadcast_if_small(nonempty), "b", "left_semi")
     return kept.select(F.timestamp_micros("b").alias("batch_start"), "word", "n")
-
-
-def _length_seconds(length: str) -> float:
-    from tidewater.functions.time import _seconds
-    return _seconds(length)
