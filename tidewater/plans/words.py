@@ -23,10 +23,16 @@ WINDOW_SLIDE = "4 seconds"
 WC_GROUP = "wc-receiver"
 
 
-def word_messages(log: DataFrame, topic: str = WORDS_TOPIC) -> DataFrame:
-    """Distinct records of the topic with ``text`` decoded: partition, offset, timestamp, text."""
-    rec = distinct_records(topic_records(log, topic)
-                           .select("topic", "partition", "offset", "timestamp", "value"))
+def word_messages(log: DataFrame, topic: str = WORDS_TOPIC, deduplicated: bool = False
+                  ) -> DataFrame:
+    """Distinct records of the topic with ``text`` decoded: partition, offset, timestamp, text.
+
+    ``deduplicated=True`` skips dropping redelivered copies, for a log that is
+    already free of them (a landed raw table), and with it a full shuffle.
+    """
+    rec = topic_records(log, topic).select("topic", "partition", "offset", "timestamp", "value")
+    if not deduplicated:
+        rec = distinct_records(rec)
     return rec.select("partition", "offset", "timestamp", utf8_text("value").alias("text"))
 
 
