@@ -156,8 +156,7 @@ def consumed_positions(records: DataFrame, group: str) -> DataFrame:
 
 def apply_commit(offsets: DataFrame, committed: DataFrame) -> DataFrame:
     """The offset table after upserting ``committed`` on (group_id, topic, partition)."""
-    kept = stored_offsets(offsets).join(broadcast_if_small(committed.select(*OFFSET_KEY)),
-                                        OFFSET_KEY, "left_anti")
+    kept = stored_offsets(offsets).join(committed.select(*OFFSET_KEY), OFFSET_KEY, "left_anti")
     return kept.select(*OFFSET_KEY, "next_offset").unionByName(
         committed.select(*OFFSET_KEY, "next_offset"))
 

@@ -7,6 +7,9 @@ column into fixed-width blocks and work inside each block (at most
 through per-block summaries, themselves grouped into super-blocks of
 ``block_size`` blocks, so every window sees at most ``block_size`` rows: a
 carry within a super-block, then a carry across super-blocks (one row each).
+
+The per-row side leaves its window hash-partitioned and sorted on the block
+key, so joining the carried summaries back shuffles only the summaries.
 """
 
 from __future__ import annotations
@@ -14,8 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import broadcast_if_small
-
 DEFAULT_BLOCK = 1 << 16
 _BLK = "_blk"
 _SUP = "_sup"
@@ -63,13 +64,16 @@ def positions(df: DataFrame, order_col: str, group_cols: list[str],
     """
     b = with_block(df, order_col, block_size)
     keys = [*group_cols, _BLK]
-    local = b.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys).orderBy(order_col)) - 1)
-    counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(*keys)
+    local = (b.withColumn("_local", F.row_number().over(whole.orderBy(order_col)) - 1)
+             .withColumn("_n", F.count(F.lit(1)).over(whole)))
+    # Block summaries come from the same window pass, already partitioned by block,
+    # so both uses of ``local`` share one exchange and the summary needs no shuffle.
+    counts = local.select(*keys, "_n").distinct()
     bases = _carry(counts, group_cols, "_n", F.sum, block_size, "_base")
-    return (local.join(broadcast_if_small(bases), keys)
+    return (local.join(bases, keys)
             .withColumn(out, (F.col("_base") + F.col("_local")).cast("long"))
-            .drop("_base", "_local", _BLK))
+            .drop("_base", "_local", "_n", _BLK))
 
 
 def prior_max(df: DataFrame, value_col: str, order_col: str, group_cols: list[str],
@@ -79,12 +83,13 @@ def prior_max(df: DataFrame, value_col: str, order_col: str, group_cols: list[st
     keys = [*group_cols, _BLK]
     within = Window.partitionBy(*keys).orderBy(order_col).rangeBetween(
         Window.unboundedPreceding, -1)
-    local = b.withColumn("_inner", F.max(value_col).over(within))
-    blocks = b.groupBy(*keys).agg(F.max(value_col).alias("_bmax"))
+    local = (b.withColumn("_inner", F.max(value_col).over(within))
+             .withColumn("_bmax", F.max(value_col).over(Window.partitionBy(*keys))))
+    blocks = local.select(*keys, "_bmax").distinct()
     carried = _carry(blocks, group_cols, "_bmax", F.max, block_size, "_outer")
-    return (local.join(broadcast_if_small(carried), keys)
+    return (local.join(carried, keys)
             .withColumn(out, F.greatest("_inner", "_outer"))
-            .drop("_inner", "_outer", _BLK))
+            .drop("_inner", "_outer", "_bmax", _BLK))
 
 
 def successor_gaps(df: DataFrame, order_col: str, group_cols: list[str],
@@ -98,10 +103,13 @@ def successor_gaps(df: DataFrame, order_col: str, group_cols: list[str],
     b = with_block(df.select(*group_cols, order_col), order_col, block_size)
     keys = [*group_cols, _BLK]
     w = Window.partitionBy(*keys).orderBy(order_col)
-    inner = b.select(*group_cols, F.lag(order_col).over(w).alias("prev"),
-                     F.col(order_col).alias("next"))
-    blocks = b.groupBy(*keys).agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
+    whole = Window.partitionBy(*keys)
+    local = b.select(*keys, F.lag(order_col).over(w).alias("prev"),
+                     F.col(order_col).alias("next"),
+                     F.min(order_col).over(whole).alias("_lo"),
+                     F.max(order_col).over(whole).alias("_hi"))
+    blocks = local.select(*keys, "_lo", "_hi").distinct()
     carried = _carry(blocks, group_cols, "_hi", F.max, block_size, "prev")
     outer = blocks.join(carried, keys).select(*group_cols, "prev", F.col("_lo").alias("next"))
-    return (inner.unionByName(outer)
+    return (local.select(*group_cols, "prev", "next").unionByName(outer)
             .filter(F.col("prev").isNotNull() & (F.col("next") > F.col("prev") + 1)))

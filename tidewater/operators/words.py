@@ -85,19 +85,26 @@ def running_snapshots(df: DataFrame, ts: str, text: str, splitter: Splitter,
     the output is built without pairing every word with every interval.
     Interval arithmetic is on epoch microseconds (plain integers).
     """
-    from tidewater.session import broadcast_if_small
+    from tidewater.session import BROADCAST_ROW_LIMIT
 
     step = micros(length)
     lines = df.select(interval_start(ts, length).alias("batch_start"), text)
     nonempty = lines.select(F.unix_micros("batch_start").alias("b")).distinct()
-    last = nonempty.select(F.max("b")).scalar()
+    # The distinct intervals are at most the intervals between the first and the
+    # last one: a bound from one cheap min/max that decides the broadcast.
+    first, last = lines.select(F.min(F.unix_micros("batch_start")),
+                               F.max(F.unix_micros("batch_start"))).first()
+    if last is None:
+        return df.sparkSession.createDataFrame([], "batch_start timestamp, word string, n bigint")
+    if (last - first) // step + 1 <= BROADCAST_ROW_LIMIT:
+        nonempty = F.broadcast(nonempty)
     per = count_words(tokenize(lines, text, splitter, ["batch_start"], False, "word"),
                       ["batch_start"]).withColumn("b", F.unix_micros("batch_start"))
     w = Window.partitionBy("word").orderBy("b")
     runs = (per.withColumn("total", F.sum("n").over(
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .withColumn("until", F.coalesce(F.lead("b").over(w) - F.lit(step), last)))
+            .withColumn("until", F.coalesce(F.lead("b").over(w) - F.lit(step), F.lit(last))))
     expanded = runs.select(F.explode(F.sequence("b", "until", F.lit(step))).alias("b"),
                            "word", F.col("total").alias("n"))
-    kept = expanded.join(broadcast_if_small(nonempty), "b", "left_semi")
+    kept = expanded.join(nonempty, "b", "left_semi")
     return kept.select(F.timestamp_micros("b").alias("batch_start"), "word", "n")

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import broadcast_if_small
 from tidewater.sources.log import RECORD_ID
 
 
@@ -16,8 +15,9 @@ def append_new_records(records: DataFrame, path: str, partition_by: str = "topic
 
     ``records`` must already hold each id once. The existing side of the
     anti-join is read with the id columns only, restricted to the partitions
-    and offset ranges of the new records, so a rerun over the same input adds
-    nothing and reads little. Returns the number of rows appended.
+    and offset ranges of the new records (one row per log partition, which the
+    planner broadcasts on its own once it sees the size), so a rerun over the
+    same input adds nothing and reads little. Returns the number of rows appended.
     """
     spark = records.sparkSession
     fresh = records
@@ -25,7 +25,7 @@ def append_new_records(records: DataFrame, path: str, partition_by: str = "topic
         bounds = records.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"),
                                                            F.max("offset").alias("_hi"))
         landed = (spark.read.parquet(path).select(*RECORD_ID)
-                  .join(broadcast_if_small(bounds), ["topic", "partition"])
+                  .join(bounds, ["topic", "partition"])
                   .filter(F.col("offset").between(F.col("_lo"), F.col("_hi")))
                   .select(*RECORD_ID))
         fresh = records.join(landed, RECORD_ID, "left_anti")
