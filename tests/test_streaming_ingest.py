@@ -245,3 +245,17 @@ def test_staged_repeats_land_once(spark):
     counts = spark.createDataFrame([("k", 2), ("k", 2), ("k ", 5)], "orderid string, name string")
     jdbc.upsert(counts.select("orderid", "name"), target, "reg", ["orderid"], ingest.REGISTRY_COLUMNS)
     assert table_rows(spark, target, "reg") == [("k", "2"), ("k ", "5")]
+
+
+def test_idempotent_late_record_across_batches(spark, scratch):
+    # Partition 0 holds a,1 at 10 s then a late c,1 stamped 3 s; partition 1 holds b,1 at 5 s.
+    # All at once: partition 0's winner is c (higher offset), and across partitions b
+    # (5 s) beats c (3 s). A newest-batch-overwrites upsert would end with c.
+    target = derby()
+    store = jdbc.OffsetStore(spark, target)
+    b1 = [msg("orders", 1, "a,1", partition=0, seconds=10), msg("orders", 0, "b,1", partition=1, seconds=5)]
+    b2 = [msg("orders", 2, "c,1", partition=0, seconds=3)]
+    write_batches(f"{scratch}/in", [b1, b2], LOG_SCHEMA)
+    run(idempotent(spark, f"{scratch}/in", f"{scratch}/c", target, store))
+    assert table_rows(spark, target, "myorders") == [("1", "b")]
+    assert positions(store, "order-upsert", "orders") == {0: 3, 1: 1}

@@ -146,24 +146,70 @@ def resumable_count(stream: DataFrame, job: LogBatchJob, target: JdbcTarget, tab
 
 
 REGISTRY_COLUMNS = {"orderid": "VARCHAR(1024)", "name": jdbc.VARCHAR}
+PARTITION_WINNER_COLUMNS = {"orderid": "VARCHAR(1024)", "partition": "INTEGER",
+                            "offset": "BIGINT", "ts": "TIMESTAMP", "name": jdbc.VARCHAR}
+
+
+def _same_id(a: str, b: str) -> str:
+    q = jdbc.q
+    return f"{a}.{q('orderid')} = {b}.{q('orderid')} AND LENGTH({a}.{q('orderid')}) = LENGTH({b}.{q('orderid')})"
 
 
 def ingest_idempotent(stream: DataFrame, job: LogBatchJob, target: JdbcTarget, table: str,
                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert the latest name per order id, then store the positions.
-
-    The upsert is idempotent, so a crash between it and the position commit
-    only replays writes that leave the table as it is.
+    """Upsert the winning name per order id, then store the positions.
+
+    The winner is the highest offset within a partition, then across
+    partitions the latest timestamp, then the higher partition. That rule is
+    not a single order a newer batch could simply overwrite with (a late
+    record can win its partition yet lose across partitions), so the job keeps
+    each (order id, partition) winner in ``{table}_by_partition`` and
+    recomputes the name of every order id a batch touches from them. The
+    upsert is idempotent, so a crash between it and the position commit only
+    replays writes that leave the tables as they are.
     """
     spark = stream.sparkSession
+    by_part = f"{table}_by_partition"
+    q = jdbc.q
     with jdbc.connection(spark, target) as c:
         jdbc.create_table(c, table, REGISTRY_COLUMNS, ["orderid"])
+        jdbc.create_table(c, by_part, PARTITION_WINNER_COLUMNS, ["orderid", "partition"])
+
+    def apply(conn, staging: str) -> None:
+        src = jdbc.dedupe_staged(conn, staging, PARTITION_WINNER_COLUMNS)
+        upd = ", ".join(f"{q(c)} = s.{q(c)}" for c in ("offset", "ts", "name"))
+        cols = ", ".join(q(c) for c in PARTITION_WINNER_COLUMNS)
+        vals = ", ".join(f"s.{q(c)}" for c in PARTITION_WINNER_COLUMNS)
+        jdbc.execute(conn, f"MERGE INTO {q(by_part)} t USING {q(src)} s "
+                           f"ON {_same_id('t', 's')} AND t.{q('partition')} = s.{q('partition')} "
+                           f"WHEN MATCHED AND s.{q('offset')} > t.{q('offset')} THEN UPDATE SET {upd} "
+                           f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
+        names = f"{staging}_n"
+        jdbc.create_table(conn, names, REGISTRY_COLUMNS)
+        jdbc.execute(conn, f"INSERT INTO {q(names)} ({q('orderid')}, {q('name')}) "
+                           f"SELECT w.{q('orderid')}, w.{q('name')} FROM {q(by_part)} w "
+                           f"WHERE EXISTS (SELECT 1 FROM {q(src)} s WHERE {_same_id('s', 'w')}) "
+                           f"AND NOT EXISTS (SELECT 1 FROM {q(by_part)} v WHERE {_same_id('v', 'w')} "
+                           f"AND (v.{q('ts')} > w.{q('ts')} OR (v.{q('ts')} = w.{q('ts')} "
+                           f"AND v.{q('partition')} > w.{q('partition')})))")
+        jdbc.execute(conn, jdbc.merge_sql(table, names, ["orderid"], REGISTRY_COLUMNS))
+        jdbc.drop_table(conn, names)
+        jdbc.drop_table(conn, src)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         def write(recs, stored, ends):
-            winners = orders.latest_per_key(orders.parse_orders(recs))
-            jdbc.upsert(winners.select("orderid", "name"), target, table, ["orderid"],
-                        REGISTRY_COLUMNS)
+            parsed = orders.parse_orders(recs)
+            per_part = (parsed.groupBy("orderid", "partition")
+                        .agg(F.max_by(F.struct("offset", F.col("timestamp").alias("ts"), "name"),
+                                      F.col("offset")).alias("w"))
+                        .select("orderid", "partition", "w.offset", "w.ts", "w.name"))
+            staging = jdbc.stage(per_part, target)
+            try:
+                with jdbc.connection(spark, target) as conn:
+                    apply(conn, staging)
+            finally:
+                with jdbc.connection(spark, target, transactional=False) as c:
+                    jdbc.drop_table(c, staging)
             job.commit(stored, ends, batch_id)
         job.run(batch, batch_id, write)
 
