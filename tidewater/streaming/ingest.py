@@ -41,7 +41,9 @@ class LogBatchJob:
     """The position bookkeeping shared by the ingestion jobs.
 
     ``on_expired``: ``clamp``, ``fail`` or ``skip``; ``on_missing``:
-    ``earliest`` (read the whole partition) or ``skip``. ``marks`` is a
+    ``earliest`` (read the whole partition) or ``skip`` (a reader that starts
+    at the log end: on a live Kafka source let the source start at ``latest``
+    and use ``earliest`` here, so new records are read). ``marks`` is a
     ``(topic, partition, earliest_offset)`` frame, read again every batch.
     ``before_commit`` runs after the output is written and before the
     positions are stored (for metrics, or to test a crash at that point).
