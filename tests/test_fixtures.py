@@ -50,6 +50,13 @@ def test_sum_overflow_is_an_error(spark):
         keyed.sum_by_key(df).collect()
 
 
+def test_scale_overflow_is_an_error(spark):
+    import pytest
+    df = spark.createDataFrame([(1, 2**62)], "pair_id bigint, v bigint")
+    with pytest.raises(Exception):
+        keyed.scale(df).collect()
+
+
 def test_collect_keeps_duplicates_sorted(spark):
     df = pairs(spark, [("k", 200), ("k", 100), ("k", 100), ("z", None)])
     assert as_dict(keyed.collect_by_key(df)) == {"k": ([100, 100, 200], 3), "z": ([], 1)}
@@ -65,6 +72,7 @@ def test_scale_and_slices(spark):
     assert [r.slice_id for r in six.orderBy("pair_id").collect()] == [0, 0, 0, 1, 1, 1]
 
 
+# Made-up lines for the split rule: leading, trailing and doubled separators, tabs, CR.
 SPLIT_CASES = [("", [""], [""]), (" ", [], []), (" a", ["", "a"], ["", "a"]), ("a ", ["a"], ["a"]),
                ("a  b", ["a", "", "b"], ["a", "b"]), ("a\tb", ["a\tb"], ["a", "b"]),
                ("a\r", ["a\r"], ["a"]), ("x y", ["x y"], ["x y"]), (None, None, None)]
@@ -88,6 +96,7 @@ def test_split_matches_jvm_rule(spark, texts):
 
 
 def test_order_parsing(spark):
+    # Made-up order messages, well-formed and malformed.
     cases = ["a,1", "a,1,x", "a, 1", ",7", "a,,c", "o'neil,2", "a,", ",", "a", "", None]
     df = spark.createDataFrame([(i, c.encode() if c is not None else None) for i, c in enumerate(cases)],
                                "offset bigint, value binary").withColumn("partition", F.lit(0)) \

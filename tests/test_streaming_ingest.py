@@ -120,6 +120,7 @@ def test_transactional_crash_retry_replay(spark, scratch):
 
 
 def test_transactional_malformed_writes_nothing(spark, scratch):
+    # Made-up ledger messages: one good, one missing its id, one tombstone.
     target = derby()
     store = jdbc.OffsetStore(spark, target)
     bad = [msg("orders", 0, "ann,1"), msg("orders", 1, "a,"), msg("orders", 2, None)]
