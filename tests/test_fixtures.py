@@ -45,9 +45,18 @@ def test_sum_count_and_means(spark):
 
 def test_sum_overflow_is_an_error(spark):
     import pytest
-    df = pairs(spark, [("k", 2**62), ("k", 2**62)])
-    with pytest.raises(Exception):
-        keyed.sum_by_key(df).collect()
+    df = pairs(spark, [("k", 2**62), ("k", 2**62), ("j", -2**62), ("j", -2**62), ("j", -1)])
+    ansi = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            for agg in (keyed.sum_by_key, keyed.sum_count_by_key):
+                with pytest.raises(Exception, match="overflow"):
+                    agg(df).collect()
+            with pytest.raises(Exception, match="overflow"):
+                keyed.scale(pairs(spark, [(1, 2**62)], "pair_id bigint, v bigint")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
 
 
 def test_scale_overflow_is_an_error(spark):

@@ -9,14 +9,32 @@ one partial row per input split, not one shuffled row per value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _checked(result: Column, present: Column, what: str) -> Column:
+    """``result``, raising when it is null although its inputs were present (an overflow).
+
+    ``try_`` arithmetic returns null on overflow whatever the session's ANSI
+    setting, so the error does not depend on configuration.
+    """
+    return F.when(result.isNull() & present, F.raise_error(F.lit(f"BIGINT overflow in {what}"))
+                  ).otherwise(result)
+
+
 def scale(df: DataFrame, factor: int = 10, value: str = "v", out: str = "v_scaled",
           keep: tuple[str, ...] = ("pair_id",)) -> DataFrame:
-    """``value * factor`` as BIGINT; ANSI multiplication raises on overflow."""
-    return df.select(*keep, (F.col(value).cast("long") * F.lit(factor).cast("long")).alias(out))
+    """``value * factor`` as BIGINT; a product outside the 64-bit range raises."""
+    v = F.col(value).cast("long")
+    product = F.try_multiply(v, F.lit(factor).cast("long"))
+    return df.select(*keep, _checked(product, v.isNotNull(), "scale").alias(out))
+
+
+def checked_sum(v: Column | str, what: str = "sum") -> Column:
+    """Aggregate: the BIGINT sum of ``v``, raising on overflow instead of wrapping."""
+    c = (F.col(v) if isinstance(v, str) else v).cast("long")
+    return _checked(F.try_sum(c), F.count(c) > 0, what)
 
 
 def slice_by_position(df: DataFrame, order_col: str, n: int = 2,
@@ -40,7 +58,7 @@ def slice_by_position(df: DataFrame, order_col: str, n: int = 2,
 
 def sum_by_key(df: DataFrame, k: str = "k", v: str = "v") -> DataFrame:
     """Per key: ``total`` (null when every value is null) and ``n`` non-null values."""
-    return df.groupBy(k).agg(F.sum(F.col(v).cast("long")).alias("total"),
+    return df.groupBy(k).agg(checked_sum(v, "sum_by_key").alias("total"),
                              F.count(v).alias("n"))
 
 
@@ -56,13 +74,13 @@ def two_level_aggregate(df: DataFrame, slice_col: str, k: str = "k", v: str = "v
     inner = (df.filter(F.col(v).isNotNull())
              .groupBy(k, slice_col)
              .agg(F.greatest(F.lit(zero).cast("long"), F.max(F.col(v).cast("long"))).alias("_m")))
-    return inner.groupBy(k).agg(F.sum("_m").alias("total"))
+    return inner.groupBy(k).agg(checked_sum("_m", "two_level_aggregate").alias("total"))
 
 
 def sum_count_by_key(df: DataFrame, k: str = "k", v: str = "v") -> DataFrame:
     """Mergeable per-key ``(s, c)``: adding results over disjoint inputs gives the union's."""
     return (df.filter(F.col(v).isNotNull()).groupBy(k)
-            .agg(F.sum(F.col(v).cast("long")).alias("s"), F.count(v).alias("c")))
+            .agg(checked_sum(v, "sum_count_by_key").alias("s"), F.count(v).alias("c")))
 
 
 def merge_sum_counts(*parts: DataFrame, k: str = "k") -> DataFrame:
@@ -70,7 +88,7 @@ def merge_sum_counts(*parts: DataFrame, k: str = "k") -> DataFrame:
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
-    return u.groupBy(k).agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
+    return u.groupBy(k).agg(checked_sum("s", "merge").alias("s"), F.sum("c").alias("c"))
 
 
 def mean_from_sum_count(sc: DataFrame, k: str = "k", truncate: bool = True) -> DataFrame:
