@@ -234,3 +234,20 @@ def test_blocked_scans_match_plain_windows(spark):
             by.setdefault(g, []).append(o)
         expect = sorted((g, a, b) for g, os in by.items() for a, b in zip(os, os[1:]) if b > a + 1)
         assert gaps == expect, block
+
+
+def test_strict_reads_fail_on_expired_positions(spark):
+    import datetime as dt
+
+    import pytest
+
+    offs = spark.createDataFrame([("g", "t", 0, 2)],
+                                 "group_id string, topic string, partition int, next_offset bigint")
+    marks = spark.createDataFrame([("t", 0, 5)], "topic string, partition int, earliest_offset bigint")
+    ts = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    log = log_frame(spark, [("t", 0, o, ts, None, b"x") for o in range(5, 8)])
+    with pytest.raises(Exception, match="below the earliest"):
+        offsets.stream_from_offsets(log, offs, marks, "g", "t").collect()
+    with pytest.raises(Exception, match="below the earliest"):
+        offsets.stream_resume(log, offs, marks, "g", "t", clamp=False).collect()
+    assert offsets.stream_resume(log, offs, marks, "g", "t", clamp=True).count() == 3
