@@ -67,11 +67,12 @@ def batch_offset_ranges(log: DataFrame, length: str = "2 seconds") -> DataFrame:
 def offset_gaps(log: DataFrame, block_size: int = ordered.DEFAULT_BLOCK) -> DataFrame:
     """Holes ``[gap_from, gap_until)`` between consecutive present offsets of a partition.
 
-    Copies of one offset never form a gap (the next offset is not above it),
-    so no deduplication pass is needed.
+    Offsets are made distinct first (a partial aggregate collapses copies
+    before the shuffle), so a heavily redelivered record cannot crowd one
+    window partition.
     """
-    pairs = ordered.successor_gaps(log.select("topic", "partition", "offset"), "offset",
-                                   ["topic", "partition"], block_size)
+    ids = log.select("topic", "partition", "offset").distinct()
+    pairs = ordered.successor_gaps(ids, "offset", ["topic", "partition"], block_size)
     return pairs.select("topic", "partition", (F.col("prev") + 1).alias("gap_from"),
                         F.col("next").alias("gap_until"),
                         (F.col("next") - F.col("prev") - 1).alias("missing"))

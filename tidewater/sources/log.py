@@ -105,14 +105,14 @@ def topic_records(log: DataFrame, topic: str) -> DataFrame:
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per record identity; redelivered copies are dropped.
 
-    A redelivered copy repeats its record exactly, so after a shuffle on the
-    record id the copies meet in one task and a whole-row ``distinct`` drops
-    them there. Hashing only the id keeps the shuffle cheap and even however
-    large payloads are, and no map-side hash table of (nearly unique) payload
-    rows is built; the aggregate is hash-based, with no sort. Project the
-    columns a query needs before calling this, so only those are shuffled.
+    A redelivered copy repeats its record exactly, so the whole projected row
+    is the grouping key of a hash aggregate (no sort). Its map-side partial
+    step collapses copies inside each input split before the shuffle, so even
+    a record delivered millions of times reaches one reducer at most once per
+    split. Project the columns a query needs before calling this, so only
+    those are shuffled.
     """
-    return log.repartition(*RECORD_ID).distinct()
+    return log.distinct()
 
 
 def decode_records(records: DataFrame) -> DataFrame:
