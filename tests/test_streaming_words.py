@@ -7,6 +7,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tidewater.plans import words as plans
 from tidewater.sources.log import stream_log_files
@@ -96,8 +97,9 @@ def test_streamed_socket_lines_match_batch(spark, data_root, scratch):
     assert_same(rows_of(spark.table("running_sf")), rows_of(plans.word_count_running(spark, folder)))
 
 
-def test_streamed_log_word_counts_match_batch(spark, data_root, scratch):
-    folder = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_streamed_log_word_counts_match_batch(spark, data_root, scratch, folder_name):
+    folder = f"{data_root}/{folder_name}"
     t = pq.read_table(f"{folder}/message_log.parquet")
     src = f"{scratch}/log"
     write_batches(src, split_evenly(t.to_pylist(), 4), t.schema)
