@@ -58,6 +58,16 @@ def collector():
     return latest, sink
 
 
+def test_per_trigger_counts_forget_each_batch(spark, scratch):
+    src = f"{scratch}/in"
+    write_batches(src, E4, LINE_SCHEMA)
+    seen = []
+    drain(sw.per_trigger_word_count(stream_lines_files(spark, src, LINE_DDL), f"{scratch}/ckpt",
+                                    lambda df, i: seen.append(sorted(tuple(r) for r in df.collect())),
+                                    trigger={"availableNow": True}))
+    assert seen == [[("a", 1), ("b", 1)], [("a", 1)], [("b", 2)], [("c", 1)]]
+
+
 def test_windowed_count_windows_end_on_slide(spark, scratch):
     src = f"{scratch}/in"
     write_batches(src, E4, LINE_SCHEMA)

@@ -95,6 +95,29 @@ def per_interval_word_count(records: DataFrame, checkpoint: str, sink: BatchSink
     return _start(counts, checkpoint, mode, sink, query_name, trigger)
 
 
+def per_trigger_word_count(lines: DataFrame, checkpoint: str, sink: BatchSink,
+                           text: str = "value", splitter: str = "space",
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Word counts of each micro-batch on its own, forgotten after it (no state).
+
+    ``sink`` receives ``(word, n)`` for every non-empty batch with its id. Give
+    ``trigger={"processingTime": "4 seconds"}`` for a fixed cadence; for
+    counts that do not depend on arrival timing use
+    :func:`per_interval_word_count`.
+    """
+    split = words.SPLITTERS[splitter]
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        counts = words.word_count(batch, text, split).persist()
+        try:
+            if not counts.isEmpty():
+                sink(counts, batch_id)
+        finally:
+            counts.unpersist()
+
+    return _start(lines, checkpoint, "append", each, None, trigger)
+
+
 def running_snapshots(lines: DataFrame, checkpoint: str, on_snapshot: BatchSink,
                       length: str = "2 seconds", ts: str = "received_at", text: str = "value",
                       trigger: dict | None = None) -> StreamingQuery:
