@@ -80,6 +80,16 @@ def test_windowed_count_windows_end_on_slide(spark, scratch):
                    (2, 8, "c", 1), (6, 12, "c", 1)]
 
 
+def test_windowed_distinct_words_stream(spark, scratch):
+    src = f"{scratch}/in"
+    write_batches(src, E4, LINE_SCHEMA)
+    latest, sink = collector()
+    drain(sw.windowed_distinct_words(stream_lines_files(spark, src, LINE_DDL), f"{scratch}/ckpt",
+                                     sink=sink, trigger={"availableNow": True}))
+    got = sorted((int(ws.timestamp()), int(we.timestamp()), n) for (ws, we), n in latest.items())
+    assert got == [(-2, 4, 2.0), (2, 8, 3.0), (6, 12, 1.0)]
+
+
 def test_snapshots_after_each_batch(spark, scratch):
     src = f"{scratch}/in"
     write_batches(src, E4, LINE_SCHEMA)

@@ -63,6 +63,26 @@ def word_count_windowed(df: DataFrame, ts: str, text: str, splitter: Splitter,
                     "word", "n"))
 
 
+def distinct_words_per_window(df: DataFrame, ts: str, text: str, splitter: Splitter,
+                              length: str, slide: str, rsd: float | None = None) -> DataFrame:
+    """``(window_start, window_end, distinct_estimate)`` per sliding window with tokens.
+
+    Exact by default: distinct (window, word) pairs counted per window, both
+    partial aggregates. With ``rsd`` a HyperLogLog++ estimate, which also runs
+    in a streaming aggregation (exact distinct counts cannot).
+    """
+    toks = tokenize(df.select(sliding_end_aligned(ts, length, slide).alias("w"), text),
+                    text, splitter, ["w"], False, "word")
+    if rsd is None:
+        per = toks.select("w", "word").distinct().groupBy("w").agg(
+            F.count(F.lit(1)).cast("double").alias("distinct_estimate"))
+    else:
+        per = toks.groupBy("w").agg(F.approx_count_distinct("word", rsd).cast("double")
+                                    .alias("distinct_estimate"))
+    return per.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "distinct_estimate")
+
+
 def top_words(counts: DataFrame, group_cols: list[str], k: int = 10) -> DataFrame:
     """The ``k`` most frequent words per group, ties broken by word (code-point order).
 

@@ -111,27 +111,13 @@ def top_words_per_window(spark: SparkSession, folder: str, k: int = 10) -> DataF
 
 def approx_distinct_words_per_window(spark: SparkSession, folder: str,
                                      rsd: float | None = None) -> DataFrame:
-    """Distinct words per sliding window of socket lines.
+    """Distinct whitespace-split words per sliding window of socket lines.
 
-    By default the count is exact: a group by (window, word) followed by a
-    count per window, both partial aggregates, so a window's vocabulary is
-    never gathered in one place. With ``rsd`` set it is a HyperLogLog++
-    estimate, which also runs in a streaming aggregation; on small windows an
+    Exact unless ``rsd`` asks for a HyperLogLog++ estimate; on small windows an
     estimate can miss by one, which exceeds a few percent of a tiny count.
     """
-    from tidewater.functions.time import sliding_end_aligned
-
-    lines = _lines(spark, folder).select(
-        sliding_end_aligned("received_at", WINDOW_LENGTH, WINDOW_SLIDE).alias("w"), "value")
-    toks = words.tokenize(lines, "value", split_whitespace, ["w"], False, "word")
-    if rsd is None:
-        per = toks.select("w", "word").distinct().groupBy("w").agg(
-            F.count(F.lit(1)).cast("double").alias("distinct_estimate"))
-    else:
-        per = toks.groupBy("w").agg(F.approx_count_distinct("word", rsd).cast("double")
-                                    .alias("distinct_estimate"))
-    return per.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "distinct_estimate")
+    return words.distinct_words_per_window(_lines(spark, folder), "received_at", "value",
+                                           split_whitespace, WINDOW_LENGTH, WINDOW_SLIDE, rsd)
 
 
 def approx_heavy_words(spark: SparkSession, folder: str, share: float = 0.001) -> DataFrame:

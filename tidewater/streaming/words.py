@@ -75,6 +75,18 @@ def windowed_word_count(lines: DataFrame, checkpoint: str, sink: BatchSink | Non
     return _start(counts, checkpoint, mode, sink, query_name, trigger)
 
 
+def windowed_distinct_words(lines: DataFrame, checkpoint: str, sink: BatchSink | None = None,
+                            query_name: str | None = None, length: str = "6 seconds",
+                            slide: str = "4 seconds", ts: str = "received_at",
+                            rsd: float = 0.01, watermark: str | None = None,
+                            mode: str = "update", trigger: dict | None = None,
+                            text: str = "value") -> StreamingQuery:
+    """Estimated distinct words per sliding window (HyperLogLog++ state per window)."""
+    src = lines.withWatermark(ts, watermark) if watermark else lines
+    est = words.distinct_words_per_window(src, ts, text, split_whitespace, length, slide, rsd)
+    return _start(est, checkpoint, mode, sink, query_name, trigger)
+
+
 def per_interval_word_count(records: DataFrame, checkpoint: str, sink: BatchSink | None = None,
                             query_name: str | None = None, length: str = "4 seconds",
                             topic: str = "words", dedupe_delay: str | None = None,
