@@ -67,3 +67,15 @@ def test_expired_position_fails_before_writing(spark, scratch):
     assert store.load("order-count", "orders") == {0: 1}
     from tidewater.sources.jdbc import read_table
     assert read_table(spark, target, jdbc.q("counts")).count() == 0
+
+
+def test_command_line_runner(spark, sf, scratch):
+    from tidewater.__main__ import available, main
+
+    assert {"word_count_per_batch", "ingest_transactional", "group_tsv_lines"} <= set(available())
+    main(["sink_lines", sf, "--output", f"{scratch}/lines", "--format", "text"])
+    text = spark.read.text(f"{scratch}/lines").collect()
+    assert text and all("===》" in r.value for r in text)
+    main(["land_topic_raw", sf, "--output", f"{scratch}/raw", "--partition-by", "topic"])
+    parts = {d for d in os.listdir(f"{scratch}/raw") if d.startswith("topic=")}
+    assert parts == {"topic=words", "topic=orders", "topic=ledger"}
