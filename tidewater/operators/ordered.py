@@ -33,19 +33,23 @@ def with_block(df: DataFrame, order_col: str, block_size: int = DEFAULT_BLOCK) -
     return df.withColumn(_BLK, _div(order_col, block_size))
 
 
-def _before(group_cols: list[str], order: str) -> Window:
-    return Window.partitionBy(*group_cols).orderBy(order).rowsBetween(
-        Window.unboundedPreceding, -1)
+def _before(group_cols: list[str], order: str, descending: bool = False) -> Window:
+    o = F.col(order).desc() if descending else F.col(order)
+    return Window.partitionBy(*group_cols).orderBy(o).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _carry(blocks: DataFrame, group_cols: list[str], value: str, agg, block_size: int,
-           out: str) -> DataFrame:
-    """Per block: ``agg`` of ``value`` over all earlier blocks of the group (exclusive)."""
+           out: str, descending: bool = False) -> DataFrame:
+    """Per block: ``agg`` of ``value`` over all earlier blocks of the group (exclusive).
+
+    With ``descending`` the carry runs from the later blocks instead.
+    """
     b = blocks.withColumn(_SUP, _div(_BLK, block_size))
     inner = b.select(*group_cols, _SUP, _BLK,
-                     agg(value).over(_before([*group_cols, _SUP], _BLK)).alias("_in"))
+                     agg(value).over(_before([*group_cols, _SUP], _BLK, descending)).alias("_in"))
     sups = b.groupBy(*group_cols, _SUP).agg(agg(value).alias("_sv"))
-    outer = sups.select(*group_cols, _SUP, agg("_sv").over(_before(group_cols, _SUP)).alias("_out"))
+    outer = sups.select(*group_cols, _SUP,
+                        agg("_sv").over(_before(group_cols, _SUP, descending)).alias("_out"))
     return inner.join(outer, [*group_cols, _SUP]).select(
         *group_cols, _BLK, _combine(agg, F.col("_in"), F.col("_out")).alias(out))
 
@@ -53,6 +57,8 @@ def _carry(blocks: DataFrame, group_cols: list[str], value: str, agg, block_size
 def _combine(agg, a: Column, b: Column) -> Column:
     if agg is F.sum:
         return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+    if agg is F.min:
+        return F.least(a, b)
     return F.greatest(a, b)
 
 
@@ -113,3 +119,30 @@ def successor_gaps(df: DataFrame, order_col: str, group_cols: list[str],
     outer = blocks.join(carried, keys).select(*group_cols, "prev", F.col("_lo").alias("next"))
     return (local.select(*group_cols, "prev", "next").unionByName(outer)
             .filter(F.col("prev").isNotNull() & (F.col("next") > F.col("prev") + 1)))
+
+
+def running_sum_and_next(df: DataFrame, value_col: str, order_col: str, group_cols: list[str],
+                         block_width: int, block_size: int = DEFAULT_BLOCK,
+                         total: str = "total", nxt: str = "next") -> DataFrame:
+    """Per row: the inclusive running sum of ``value_col`` in ``order_col`` order, and the
+    next ``order_col`` value of the group (null for the last).
+
+    ``order_col`` is an integer, unique within the group; blocks span
+    ``block_width`` units of it, so a block holds at most that many rows.
+    """
+    b = df.withColumn(_BLK, _div(order_col, block_width))
+    keys = [*group_cols, _BLK]
+    w = Window.partitionBy(*keys).orderBy(order_col)
+    whole = Window.partitionBy(*keys)
+    local = (b.withColumn("_run", F.sum(value_col).over(
+                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .withColumn("_lead", F.lead(order_col).over(w))
+             .withColumn("_bsum", F.sum(value_col).over(whole))
+             .withColumn("_bmin", F.min(order_col).over(whole)))
+    blocks = local.select(*keys, "_bsum", "_bmin").distinct()
+    sums = _carry(blocks, group_cols, "_bsum", F.sum, block_size, "_before_sum")
+    nexts = _carry(blocks, group_cols, "_bmin", F.min, block_size, "_after_min", descending=True)
+    return (local.join(sums, keys).join(nexts, keys)
+            .withColumn(total, F.col("_run") + F.col("_before_sum"))
+            .withColumn(nxt, F.coalesce("_lead", "_after_min"))
+            .drop("_run", "_lead", "_bsum", "_bmin", "_before_sum", "_after_min", _BLK))
