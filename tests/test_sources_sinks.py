@@ -79,3 +79,11 @@ def test_command_line_runner(spark, sf, scratch):
     main(["land_topic_raw", sf, "--output", f"{scratch}/raw", "--partition-by", "topic"])
     parts = {d for d in os.listdir(f"{scratch}/raw") if d.startswith("topic=")}
     assert parts == {"topic=words", "topic=orders", "topic=ledger"}
+
+
+def test_checkpoint_locations_come_from_the_session(spark):
+    from tidewater.session import checkpoint_location, checkpoint_root
+
+    root = checkpoint_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert checkpoint_location(spark, "wc") == f"{root}/wc"

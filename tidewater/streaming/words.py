@@ -44,8 +44,11 @@ def dedupe_records(records: DataFrame, delay: str | None = None) -> DataFrame:
     """Drop redelivered copies of a record id.
 
     Without ``delay`` every id is remembered (exact; state grows with the
-    log, so use the RocksDB state store). With ``delay`` copies are dropped
-    only within that much record time, and state is evicted after it.
+    log, so use the RocksDB state store). With ``delay`` ids are forgotten
+    once the watermark (latest record time minus ``delay``) passes them, and
+    records whose time is already behind the watermark are dropped entirely,
+    so the delay must exceed both the log's worst lateness and the longest
+    gap between a record and its redelivery.
     """
     if delay is None:
         return records.dropDuplicates(RECORD_ID)
