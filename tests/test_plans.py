@@ -37,3 +37,28 @@ def test_top_k_limits_before_the_shuffle(spark, sf):
 def test_positions_are_broadcast_to_the_log(spark, sf):
     p = plan(offsets.stream_resume(spark, sf))
     assert "BroadcastHashJoin" in p
+
+
+def test_bucketed_registry_is_not_reshuffled(spark, sf):
+    from tidewater.operators import orders
+    from tidewater.plans.orders import order_winners
+    from tidewater.plans.tables import ORDER_REGISTRY
+    from tidewater.sinks.tables import save_bucketed
+
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    save_bucketed(table(spark, sf, ORDER_REGISTRY).select("orderid", "name"), "registry_b",
+                  "orderid", parts)
+    aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        merged = orders.upsert(spark.table("registry_b"), order_winners(spark, sf))
+        p = plan(merged)
+        scan = [line for line in p.splitlines() if "registry_b" in line and "FileScan" in line]
+        assert scan and "Bucketed: true" in scan[0]
+        # Between the merge join and the registry scan there is only a sort: no exchange.
+        registry_side = p.split("SortMergeJoin")[1].split("registry_b")[0]
+        assert "Exchange" not in registry_side
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", aqe)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -45,3 +45,14 @@ def _exists(spark, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def save_bucketed(df: DataFrame, table: str, key: str, buckets: int, mode: str = "overwrite") -> None:
+    """Save ``df`` as a catalog table bucketed and sorted by ``key``.
+
+    A join or anti-join on ``key`` with a side shuffled into the same number of
+    partitions then reads this table without shuffling it, which is what keeps
+    repeated upserts into a large registry from re-shuffling the registry.
+    """
+    (df.write.mode(mode).bucketBy(buckets, key).sortBy(key).format("parquet")
+     .saveAsTable(table))
