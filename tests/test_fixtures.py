@@ -252,22 +252,3 @@ def test_strict_reads_fail_on_expired_positions(spark):
         offsets.stream_resume(log, offs, marks, "g", "t", clamp=False).collect()
     assert offsets.stream_resume(log, offs, marks, "g", "t", clamp=True).count() == 3
 
-
-def test_running_sum_and_next_matches_plain_windows(spark):
-    import random
-
-    from pyspark.sql import Window
-
-    from tidewater.operators import ordered
-
-    rng = random.Random(11)
-    rows = [(w, b, rng.randint(1, 5)) for w in "xyz" for b in sorted(rng.sample(range(0, 300), 90))]
-    df = spark.createDataFrame(rows, "w string, b bigint, n bigint")
-    win = Window.partitionBy("w").orderBy("b")
-    plain = {(r.w, r.b): (r.t, r.nx) for r in df.select(
-        "w", "b", F.sum("n").over(win.rowsBetween(Window.unboundedPreceding, 0)).alias("t"),
-        F.lead("b").over(win).alias("nx")).collect()}
-    for width, block in ((1, 2), (7, 3), (50, 1000), (1000, 2)):
-        got = {(r.w, r.b): (r.total, r.next) for r in
-               ordered.running_sum_and_next(df, "n", "b", ["w"], width, block).collect()}
-        assert got == plain, (width, block)

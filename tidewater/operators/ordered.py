@@ -120,29 +120,3 @@ def successor_gaps(df: DataFrame, order_col: str, group_cols: list[str],
     return (local.select(*group_cols, "prev", "next").unionByName(outer)
             .filter(F.col("prev").isNotNull() & (F.col("next") > F.col("prev") + 1)))
 
-
-def running_sum_and_next(df: DataFrame, value_col: str, order_col: str, group_cols: list[str],
-                         block_width: int, block_size: int = DEFAULT_BLOCK,
-                         total: str = "total", nxt: str = "next") -> DataFrame:
-    """Per row: the inclusive running sum of ``value_col`` in ``order_col`` order, and the
-    next ``order_col`` value of the group (null for the last).
-
-    ``order_col`` is an integer, unique within the group; blocks span
-    ``block_width`` units of it, so a block holds at most that many rows.
-    """
-    b = df.withColumn(_BLK, _div(order_col, block_width))
-    keys = [*group_cols, _BLK]
-    w = Window.partitionBy(*keys).orderBy(order_col)
-    whole = Window.partitionBy(*keys)
-    local = (b.withColumn("_run", F.sum(value_col).over(
-                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .withColumn("_lead", F.lead(order_col).over(w))
-             .withColumn("_bsum", F.sum(value_col).over(whole))
-             .withColumn("_bmin", F.min(order_col).over(whole)))
-    blocks = local.select(*keys, "_bsum", "_bmin").distinct()
-    sums = _carry(blocks, group_cols, "_bsum", F.sum, block_size, "_before_sum")
-    nexts = _carry(blocks, group_cols, "_bmin", F.min, block_size, "_after_min", descending=True)
-    return (local.join(sums, keys).join(nexts, keys)
-            .withColumn(total, F.col("_run") + F.col("_before_sum"))
-            .withColumn(nxt, F.coalesce("_lead", "_after_min"))
-            .drop("_run", "_lead", "_bsum", "_bmin", "_before_sum", "_after_min", _BLK))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.split import split_space, split_whitespace
 from tidewater.functions.time import interval_start, micros, sliding_end_aligned
-from tidewater.operators import ordered
 
 Splitter = Callable[[Column | str], Column]
 
@@ -121,11 +120,12 @@ def running_snapshots(df: DataFrame, ts: str, text: str, splitter: Splitter,
         nonempty = F.broadcast(nonempty)
     per = count_words(tokenize(lines, text, splitter, ["batch_start"], False, "word"),
                       ["batch_start"]).withColumn("b", F.unix_micros("batch_start"))
-    # Running total and next batch of each word, carried through blocks of batches so
-    # a word present in every batch is still spread over many tasks.
-    runs = (ordered.running_sum_and_next(per.select("word", "b", "n"), "n", "b", ["word"],
-                                         block_width=step * ordered.DEFAULT_BLOCK)
-            .withColumn("until", F.coalesce(F.col("next") - F.lit(step), F.lit(last))))
+    # One window row per (word, non-empty batch of that word): a word's window holds at
+    # most one row per batch, bounded by the time span, never by the data volume.
+    w = Window.partitionBy("word").orderBy("b")
+    runs = (per.withColumn("total", F.sum("n").over(
+                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("until", F.coalesce(F.lead("b").over(w) - F.lit(step), F.lit(last))))
     expanded = runs.select(F.explode(F.sequence("b", "until", F.lit(step))).alias("b"),
                            "word", F.col("total").alias("n"))
     kept = expanded.join(nonempty, "b", "left_semi")
