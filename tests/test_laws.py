@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import keyed, log, offsets, words
@@ -43,3 +44,35 @@ def test_catchup_batches_cover_the_resume_read(spark, sf):
     planned = offsets.catchup_batches(spark, sf).groupBy("partition").agg(F.sum("n"))
     assert rows_of(read) == rows_of(planned)
     assert offsets.catchup_batches(spark, sf).filter(F.col("n") > 1000).count() == 0
+
+
+SNAPSHOT_CHECKSUM_SQL = r"""
+WITH l AS (SELECT (epoch_us(received_at) // 2000000) * 2000000 AS b, value FROM socket_lines),
+     s AS (SELECT b, CASE WHEN value = '' THEN ['']
+                          WHEN regexp_replace(value, '[ \t\n\x0B\f\r]+$', '') = '' THEN []
+                          ELSE regexp_split_to_array(regexp_replace(value, '[ \t\n\x0B\f\r]+$', ''),
+                                                     '[ \t\n\x0B\f\r]+') END AS toks FROM l),
+     t AS (SELECT b, unnest(toks) AS word FROM s),
+     c AS (SELECT b, word, count(*) AS n FROM t GROUP BY ALL),
+     r AS (SELECT word, b, sum(n) OVER (PARTITION BY word ORDER BY b) AS total,
+                  lead(b) OVER (PARTITION BY word ORDER BY b) AS nxt FROM c),
+     nb AS (SELECT DISTINCT b FROM l),
+     out AS (SELECT nb.b AS b, r.word, r.total AS n FROM r
+             JOIN nb ON nb.b >= r.b AND (r.nxt IS NULL OR nb.b < r.nxt))
+SELECT count(*), CAST(sum(n) AS BIGINT), CAST(sum(((b // 2000000) % 1000003) * n) AS BIGINT),
+       CAST(sum(length(word) * n) AS BIGINT)
+FROM out
+"""
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_running_snapshots_checksum(spark, data_root, folder_name):
+    from tests.conftest import duck
+
+    folder = f"{data_root}/{folder_name}"
+    snaps = words.word_count_running_snapshots(spark, folder)
+    b = F.expr("unix_micros(batch_start) div 2000000")
+    got = snaps.agg(F.count(F.lit(1)), F.sum("n"), F.sum(F.pmod(b, F.lit(1000003)) * F.col("n")),
+                    F.sum(F.length("word") * F.col("n"))).first()
+    expected = duck(folder).execute(SNAPSHOT_CHECKSUM_SQL).fetchall()[0]
+    assert tuple(got) == tuple(expected)
