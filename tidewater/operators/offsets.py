@@ -4,8 +4,9 @@ Positions live in an offset table ``(group_id, topic, partition, next_offset)``
 where ``next_offset`` is the next offset to read (the exclusive end of what was
 consumed). Retention marks ``(topic, partition, earliest_offset)`` say where a
 partition's retained data begins. Both are control tables: one row per group
-and partition, so they are joined to the log by broadcast after a row-count
-check, and never make the log shuffle.
+and partition. Where they meet the log they are broadcast after a row-count
+check, so the log is never shuffled for them; joins among control tables
+alone are left to the planner.
 
 A stored position can be unusable because retention moved past it. What to do
 is a policy of the reader:
@@ -59,7 +60,7 @@ def clamp_positions(offsets: DataFrame, marks: DataFrame) -> DataFrame:
 
     A position is never lowered; with no retention mark it stays as stored.
     """
-    j = stored_offsets(offsets).join(broadcast_if_small(_marks(marks)), ["topic", "partition"], "left")
+    j = stored_offsets(offsets).join(_marks(marks), ["topic", "partition"], "left")
     return j.select("group_id", "topic", "partition", F.col("next_offset").alias("stored"),
                     F.greatest("next_offset", "earliest_offset").alias("next_offset"),
                     (F.greatest("next_offset", "earliest_offset") > F.col("next_offset")).alias("clamped"))
@@ -82,8 +83,8 @@ def resume_positions(log: DataFrame, offsets: DataFrame, marks: DataFrame,
     """
     parts = log_partitions(log, topic)
     stored = load_positions(offsets, group, [topic]).withColumnRenamed("next_offset", "stored")
-    j = (parts.join(broadcast_if_small(stored), ["topic", "partition"], "left")
-         .join(broadcast_if_small(_marks(marks)), ["topic", "partition"], "left"))
+    j = (parts.join(stored, ["topic", "partition"], "left")
+         .join(_marks(marks), ["topic", "partition"], "left"))
     raised = F.greatest("stored", "earliest_offset")
     return j.select(
         "topic", "partition",
@@ -100,7 +101,7 @@ def start_offsets(offsets: DataFrame, marks: DataFrame, group: str, topic: str,
     if on_expired not in ("clamp", "fail", "skip"):
         raise ValueError(f"unknown policy {on_expired!r}")
     stored = load_positions(offsets, group, [topic]).join(
-        broadcast_if_small(_marks(marks)), ["topic", "partition"], "left")
+        _marks(marks), ["topic", "partition"], "left")
     expired = F.coalesce(F.col("next_offset") < F.col("earliest_offset"), F.lit(False))
     if on_expired == "fail":
         stored = fail_when(stored, expired,
@@ -172,8 +173,7 @@ def consumer_lag(log: DataFrame, offsets: DataFrame, marks: DataFrame) -> DataFr
     """Per stored position: end of log, clamped position, offset lag, unread records, expiry."""
     ids = log.select("topic", "partition", "offset").distinct()
     ends = ids.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    pos = (stored_offsets(offsets).join(broadcast_if_small(_marks(marks)),
-                                        ["topic", "partition"], "left")
+    pos = (stored_offsets(offsets).join(_marks(marks), ["topic", "partition"], "left")
            .select("group_id", "topic", "partition",
                    F.greatest("next_offset", "earliest_offset").alias("position"),
                    F.coalesce(F.col("next_offset") < F.col("earliest_offset"),
