@@ -87,7 +87,7 @@ class LogBatchJob:
                 keep = F.col("start_offset").isNull() | keep
             recs = recs.filter(keep).drop("start_offset")
         elif self.on_missing == "skip":
-            recs = recs.limit(0)
+            recs = recs.filter(F.lit(False))  # no partition has a position: read nothing
         return recs.distinct()
 
     def run(self, batch: DataFrame, batch_id: int,
