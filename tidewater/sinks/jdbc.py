@@ -11,6 +11,9 @@ per-partition positions do (one row per log partition).
 
 The statements use quoted lower-case identifiers, as Spark's JDBC writer
 creates them, and standard ``MERGE``; Derby and most SQL engines accept both.
+The driver-side statements go through the session's JVM gateway, so these
+sinks need a classic session (not Spark Connect); :func:`connection` is the
+only place that touches it.
 """
 
 from __future__ import annotations
