@@ -182,3 +182,20 @@ def test_kafka_reader_options():
     assigned = kafka_options("broker:9092", assign_json='{"orders":[0,1]}',
                              starting_offsets='{"orders":{"0":5,"1":-2}}')
     assert "subscribe" not in assigned and assigned["assign"] == '{"orders":[0,1]}'
+
+
+def test_top_words_per_interval_closes_each_interval_once(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    t = pq.read_table(f"{folder}/message_log.parquet")
+    rows = sorted(t.to_pylist(), key=lambda r: (r["timestamp"], r["topic"], r["partition"], r["offset"]))
+    # A made-up record far past the end moves the watermark beyond every real interval.
+    last = dict(rows[-1], topic="words", partition=99, offset=0, value=b"end",
+                timestamp=rows[-1]["timestamp"] + dt.timedelta(days=1))
+    src = f"{scratch}/log"
+    write_batches(src, split_evenly(rows, 3) + [[last]], t.schema)
+    seen = []
+    drain(sw.top_words_per_interval(stream_log_files(spark, src, 1), f"{scratch}/ckpt",
+                                    lambda df, i: seen.extend(df.collect()), watermark="1 day",
+                                    trigger={"availableNow": True}))
+    got = plain_rows(tuple(r) for r in seen)
+    assert_same(got, rows_of(plans.top_words_per_batch(spark, folder)))

@@ -110,6 +110,36 @@ def per_interval_word_count(records: DataFrame, checkpoint: str, sink: BatchSink
     return _start(counts, checkpoint, mode, sink, query_name, trigger)
 
 
+def top_words_per_interval(records: DataFrame, checkpoint: str, sink: BatchSink,
+                           watermark: str, length: str = "4 seconds", k: int = 10,
+                           topic: str = "words", trigger: dict | None = None) -> StreamingQuery:
+    """The ``k`` most frequent space-split words of each interval of record time.
+
+    Counts per (interval, word) are emitted once, in append mode, when the
+    watermark (latest record time minus ``watermark``) passes the interval's
+    end; each micro-batch ranks the intervals that closed in it and hands
+    ``(batch_start, rank, word, n)`` to ``sink``. Records later than the
+    watermark are dropped, so choose it above the log's worst lateness.
+    Redelivered copies are dropped within the same delay.
+    """
+    recs = dedupe_records(records.filter(F.col("topic") == topic), watermark)
+    msgs = recs.select("timestamp", utf8_text("value").alias("text"))
+    toks = words.tokenize(msgs.select(F.window("timestamp", length).alias("w"), "text"),
+                          "text", split_space, ["w"], False, "word")
+    counts = toks.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n"))
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        closed = batch.select(F.col("w.start").alias("batch_start"), "word", "n")
+        top = words.top_words(closed, ["batch_start"], k).persist()
+        try:
+            if not top.isEmpty():
+                sink(top, batch_id)
+        finally:
+            top.unpersist()
+
+    return _start(counts, checkpoint, "append", rank, None, trigger)
+
+
 def per_trigger_word_count(lines: DataFrame, checkpoint: str, sink: BatchSink,
                            text: str = "value", splitter: str = "space",
                            trigger: dict | None = None) -> StreamingQuery:
