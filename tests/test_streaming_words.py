@@ -190,7 +190,7 @@ def test_top_words_per_interval_closes_each_interval_once(spark, data_root, scra
     rows = sorted(t.to_pylist(), key=lambda r: (r["timestamp"], r["topic"], r["partition"], r["offset"]))
     # A made-up record far past the end moves the watermark beyond every real interval.
     last = dict(rows[-1], topic="words", partition=99, offset=0, value=b"end",
-                timestamp=rows[-1]["timestamp"] + dt.timedelta(days=1))
+                timestamp=rows[-1]["timestamp"] + dt.timedelta(days=1, hours=1))
     src = f"{scratch}/log"
     write_batches(src, split_evenly(rows, 3) + [[last]], t.schema)
     seen = []
@@ -199,3 +199,18 @@ def test_top_words_per_interval_closes_each_interval_once(spark, data_root, scra
                                     trigger={"availableNow": True}))
     got = plain_rows(tuple(r) for r in seen)
     assert_same(got, rows_of(plans.top_words_per_batch(spark, folder)))
+
+
+def test_top_words_per_window_stream(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    rows = pq.read_table(f"{folder}/socket_lines.parquet").sort_by("seq").to_pylist()
+    # A made-up line far past the end moves the watermark beyond every real window.
+    last = {"seq": rows[-1]["seq"] + 1, "value": "end",
+            "received_at": rows[-1]["received_at"] + dt.timedelta(days=1, hours=1)}
+    src = f"{scratch}/in"
+    write_batches(src, split_evenly(rows, 3) + [[last]], LINE_SCHEMA)
+    seen = []
+    drain(sw.top_words_per_window(stream_lines_files(spark, src, LINE_DDL), f"{scratch}/ckpt",
+                                  lambda df, i: seen.extend(df.collect()), watermark="1 day",
+                                  trigger={"availableNow": True}))
+    assert_same(plain_rows(tuple(r) for r in seen), rows_of(plans.top_words_per_window(spark, folder)))

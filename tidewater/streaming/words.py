@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.decode import utf8_text
 from tidewater.functions.split import split_space, split_whitespace
-from tidewater.functions.time import interval_start
+from tidewater.functions.time import interval_start, sliding_end_aligned
 from tidewater.operators import words
 from tidewater.sources.log import RECORD_ID
 
@@ -110,6 +110,23 @@ def per_interval_word_count(records: DataFrame, checkpoint: str, sink: BatchSink
     return _start(counts, checkpoint, mode, sink, query_name, trigger)
 
 
+def _rank_closed(counts: DataFrame, checkpoint: str, sink: BatchSink, k: int,
+                 group_cols: list[str], trigger: dict | None) -> StreamingQuery:
+    """Append-mode counts with a window struct ``w``: rank each closed window once."""
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        closed = batch.select(F.col("w.start").alias("window_start"),
+                              F.col("w.end").alias("window_end"), "word", "n")
+        top = words.top_words(closed, ["window_start", "window_end"], k)
+        top = top.select(*group_cols, "rank", "word", "n").persist()
+        try:
+            if not top.isEmpty():
+                sink(top, batch_id)
+        finally:
+            top.unpersist()
+
+    return _start(counts, checkpoint, "append", rank, None, trigger)
+
+
 def top_words_per_interval(records: DataFrame, checkpoint: str, sink: BatchSink,
                            watermark: str, length: str = "4 seconds", k: int = 10,
                            topic: str = "words", trigger: dict | None = None) -> StreamingQuery:
@@ -127,17 +144,22 @@ def top_words_per_interval(records: DataFrame, checkpoint: str, sink: BatchSink,
     toks = words.tokenize(msgs.select(F.window("timestamp", length).alias("w"), "text"),
                           "text", split_space, ["w"], False, "word")
     counts = toks.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n"))
-
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select(F.col("w.start").alias("batch_start"), "word", "n")
-        top = words.top_words(closed, ["batch_start"], k).persist()
-        try:
-            if not top.isEmpty():
-                sink(top, batch_id)
-        finally:
-            top.unpersist()
-
-    return _start(counts, checkpoint, "append", rank, None, trigger)
+    return _rank_closed(counts, checkpoint, sink, k,
+                        [F.col("window_start").alias("batch_start")], trigger)
+
+
+def top_words_per_window(lines: DataFrame, checkpoint: str, sink: BatchSink, watermark: str,
+                         length: str = "6 seconds", slide: str = "4 seconds", k: int = 10,
+                         ts: str = "received_at", text: str = "value",
+                         trigger: dict | None = None) -> StreamingQuery:
+    """The ``k`` most frequent whitespace-split words of each sliding window, ranked once
+    when the watermark closes the window; ``sink`` gets
+    ``(window_start, window_end, rank, word, n)``."""
+    src = lines.withWatermark(ts, watermark)
+    toks = words.tokenize(src.select(sliding_end_aligned(ts, length, slide).alias("w"), text),
+                          text, split_whitespace, ["w"], False, "word")
+    counts = toks.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n"))
+    return _rank_closed(counts, checkpoint, sink, k, ["window_start", "window_end"], trigger)
 
 
 def per_trigger_word_count(lines: DataFrame, checkpoint: str, sink: BatchSink,
