@@ -3,12 +3,16 @@
 Each function returns a started query. The transforms are the batch ones, so
 a stream and a batch over the same rows give the same counts:
 
-* running totals      -- ``groupBy(word)``; every word re-emitted each batch
-                          (complete mode), or only changed words (update mode)
-* sliding windows     -- ``groupBy(window, word)``; update mode, optional watermark
-* per interval        -- ``groupBy(interval, word)`` over record time
-* snapshots           -- the running totals after each non-empty batch, tagged
-                          with the batch's interval
+* running totals        -- ``groupBy(word)``; every word re-emitted each batch
+                            (complete mode), or only changed words (update mode)
+* sliding windows       -- ``groupBy(window, word)``; update mode, optional watermark
+* per interval          -- ``groupBy(interval, word)`` over record time, copies dropped
+* per trigger           -- each micro-batch counted on its own, no state
+* distinct words        -- HyperLogLog++ per sliding window
+* top-k per interval or window -- append mode with a watermark: each closed
+                            interval or window is ranked exactly once
+* snapshots             -- the running totals after each non-empty batch, tagged
+                            with the batch's interval
 """
 
 from __future__ import annotations
