@@ -122,10 +122,22 @@ def create_table(conn, table: str, columns: dict[str, str], key: list[str] | Non
     conn.createStatement().execute(f"CREATE TABLE {q(table)} ({cols}{pk})")
 
 
-def stage(df: DataFrame, target: JdbcTarget, prefix: str = "stage") -> str:
-    """Write ``df`` to a new staging table unique to this attempt; returns its name."""
+# Default cap on concurrent writer connections, and rows per insert batch.
+MAX_WRITERS = 16
+INSERT_BATCH = 10_000
+
+
+def stage(df: DataFrame, target: JdbcTarget, prefix: str = "stage",
+          max_writers: int = MAX_WRITERS) -> str:
+    """Write ``df`` to a new staging table unique to this attempt; returns its name.
+
+    At most ``max_writers`` tasks write at once (Spark coalesces to that many
+    partitions), so a large cluster does not open a connection per partition.
+    """
     name = f"{prefix}_{uuid.uuid4().hex[:16]}"
-    df.write.jdbc(target.url, q(name), mode="errorifexists", properties=dict(target.properties))
+    props = {"numPartitions": str(max_writers), "batchsize": str(INSERT_BATCH),
+             **target.properties}
+    df.write.jdbc(target.url, q(name), mode="errorifexists", properties=props)
     return name
 
 
