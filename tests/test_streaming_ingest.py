@@ -280,3 +280,15 @@ def test_idempotent_late_record_across_batches(spark, scratch):
     run(idempotent(spark, f"{scratch}/in", f"{scratch}/c", target, store))
     assert table_rows(spark, target, "myorders") == [("1", "b")]
     assert positions(store, "order-upsert", "orders") == {0: 3, 1: 1}
+
+
+def test_partitioned_table_read(spark):
+    from tidewater.sources.jdbc import read_table
+
+    target = derby()
+    df = spark.range(0, 1000).selectExpr("id AS k", "CAST(id * 2 AS BIGINT) AS v")
+    df.write.jdbc(target.url, "nums", properties=dict(target.properties))
+    got = read_table(spark, target, "nums", ["k", "v"], partition_column="k", lower=0, upper=1000,
+                     partitions=4)
+    assert got.rdd.getNumPartitions() == 4
+    assert got.count() == 1000 and got.agg({"v": "sum"}).first()[0] == 999000

@@ -16,7 +16,19 @@ class JdbcTarget:
 
 
 def read_table(spark: SparkSession, target: JdbcTarget, table: str,
-               columns: list[str] | None = None) -> DataFrame:
-    """Rows of ``table``; selected columns are pruned in the generated SELECT."""
-    df = spark.read.jdbc(target.url, table, properties=dict(target.properties))
+               columns: list[str] | None = None, partition_column: str | None = None,
+               lower: int | None = None, upper: int | None = None,
+               partitions: int | None = None) -> DataFrame:
+    """Rows of ``table``; selected columns are pruned in the generated SELECT.
+
+    With ``partition_column`` (numeric, date or timestamp) and its bounds the
+    table is read by ``partitions`` tasks in parallel, each over one stride of
+    the column; rows outside the bounds still land in the first or last stride.
+    """
+    props = dict(target.properties)
+    if partition_column is not None:
+        df = spark.read.jdbc(target.url, table, column=partition_column, lowerBound=lower,
+                             upperBound=upper, numPartitions=partitions or 1, properties=props)
+    else:
+        df = spark.read.jdbc(target.url, table, properties=props)
     return df.select(*columns) if columns else df
