@@ -292,3 +292,19 @@ def test_partitioned_table_read(spark):
                      partitions=4)
     assert got.rdd.getNumPartitions() == 4
     assert got.count() == 1000 and got.agg({"v": "sum"}).first()[0] == 999000
+
+
+def test_offset_store_feeds_batch_operators(spark, data_root):
+    from tidewater.operators import offsets as off
+
+    folder = f"{data_root}/sf0.01"
+    target = derby()
+    store = jdbc.OffsetStore(spark, target)
+    _seed_positions(spark, store, folder, "order-upsert")
+    _seed_positions(spark, store, folder, "ledger-tx")
+    log = spark.read.parquet(f"{folder}/message_log.parquet")
+    marks = spark.read.parquet(f"{folder}/retention_marks.parquet")
+    from_sql = off.consumer_lag(log, store.frame(), marks)
+    from_files = off.consumer_lag(log, spark.read.parquet(f"{folder}/consumer_offsets.parquet")
+                                  .filter("group_id IN ('order-upsert', 'ledger-tx')"), marks)
+    assert_same(rows_of(from_sql), rows_of(from_files))
