@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidewater.plans import keyed, log, offsets, words
@@ -76,3 +78,24 @@ def test_running_snapshots_checksum(spark, data_root, folder_name):
                     F.sum(F.length("word") * F.col("n"))).first()
     expected = duck(folder).execute(SNAPSHOT_CHECKSUM_SQL).fetchall()[0]
     assert tuple(got) == tuple(expected)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet="ab \t\r\x0b\xa0", max_size=8), min_size=1, max_size=12),
+       st.integers(min_value=1, max_value=4))
+def test_word_count_is_sum_over_any_batching(spark, texts, parts):
+    import collections
+
+    from tests import brute
+    from tidewater.functions.split import split_whitespace
+    from tidewater.operators.words import word_count
+
+    rows = [(i % parts, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "batch int, value string")
+    whole = {r.word: r.n for r in word_count(df, "value", split_whitespace).collect()}
+    summed = collections.Counter()
+    for b in range(parts):
+        part = word_count(df.filter(F.col("batch") == b), "value", split_whitespace)
+        summed.update({r.word: r.n for r in part.collect()})
+    expected = collections.Counter(w for t in texts for w in brute.ws_tokens(t))
+    assert whole == dict(summed) == dict(expected)
