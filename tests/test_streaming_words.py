@@ -102,8 +102,9 @@ def test_snapshots_after_each_batch(spark, scratch):
                    (6, "a", 2), (6, "b", 3), (6, "c", 1)]
 
 
-def test_streamed_socket_lines_match_batch(spark, data_root, scratch):
-    folder = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_streamed_socket_lines_match_batch(spark, data_root, scratch, folder_name):
+    folder = f"{data_root}/{folder_name}"
     rows = pq.read_table(f"{folder}/socket_lines.parquet").sort_by("seq").to_pylist()
     src = f"{scratch}/in"
     write_batches(src, split_evenly(rows, 5), LINE_SCHEMA)
@@ -113,8 +114,10 @@ def test_streamed_socket_lines_match_batch(spark, data_root, scratch):
     got = plain_rows((ws, we, w, n) for (ws, we, w), n in latest.items())
     assert_same(got, rows_of(plans.word_count_windowed(spark, folder)))
     drain(sw.running_word_count(stream_lines_files(spark, src, LINE_DDL), f"{scratch}/r",
-                                query_name="running_sf", trigger={"availableNow": True}))
-    assert_same(rows_of(spark.table("running_sf")), rows_of(plans.word_count_running(spark, folder)))
+                                query_name=f"running_{folder_name.replace('.', '_')}",
+                                trigger={"availableNow": True}))
+    assert_same(rows_of(spark.table(f"running_{folder_name.replace('.', '_')}")),
+                rows_of(plans.word_count_running(spark, folder)))
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
