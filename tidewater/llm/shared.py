@@ -47,9 +47,9 @@ def linked_groups(links: DataFrame) -> DataFrame:
     logarithm of the group's size; no group is ever gathered in one place. Rows with
     a null end link nothing; an id linked only with itself forms its own group.
     """
-    own = links.where("a is not null and b is not null")
-    edges = saved(own.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                  .distinct(), "links")
+    own = saved(links.where("a is not null and b is not null")
+                .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    edges = own.where("a <> b")
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -67,6 +67,6 @@ def linked_groups(links: DataFrame) -> DataFrame:
             break
     leaves = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     centres = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-    alone = own.select(F.col("a").alias("id")).distinct().join(
+    alone = own.where("a = b").select(F.col("a").alias("id")).join(
         edges.select(F.explode(F.array("a", "b")).alias("id")), "id", "left_anti")
     return leaves.unionByName(centres).unionByName(alone.select("id", F.col("id").alias("component")))
