@@ -6,8 +6,12 @@ import functools
 import os
 from array import array
 
-#: Distinct words, and stems of words, that a coder remembers before it starts afresh.
-REMEMBERED = 500_000
+#: How byte-level tokenizers write bytes: printable ones as themselves, the others from U+0100 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {b: 256 + i for i, b in enumerate(x for x in range(256) if x not in _PRINTED)}
+
+#: Distinct words that a coder learns before it forgets those not used since as many were learned.
+REMEMBERED = 300_000
 
 
 def tokenizer_path(name: str) -> str:
@@ -25,7 +29,7 @@ class WordCoder(dict):
     these share the work. As a dictionary it maps each word met so far to its ids.
     """
 
-    MARKS = ".,!"
+    MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
     def __init__(self, path: str):
         super().__init__()
@@ -35,8 +39,9 @@ class WordCoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.stems: dict[str, bytes] = {}
-        words, marks = ["over", "extraordinarily", "q"], self._whole(".,")
+        self.model = self.tokenizer.model
+        self.older: dict[str, bytes] = {}
+        words, marks = ["over", "extraordinarily", "q", "über", "œuvres", "niño", "čeština"], self._whole(".,")
         if self._whole(" Over  q\nOver") != self._whole("Over") + self._whole("q") + self._whole("Over"):
             raise ValueError(f"{path} forms tokens across blanks")
         self.folds = all(self._whole(x.title() + ".,") == self._plain(x) + marks for x in words)
@@ -45,27 +50,28 @@ class WordCoder(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _plain(self, word: str) -> bytes:
-        """Ids of a word of ASCII lower-case letters, which needs no normalising or splitting."""
-        return array("I", [x.id for x in self.tokenizer.model.tokenize(word)]).tobytes()
-
-    def _stem(self, stem: str) -> bytes:
-        ids = self.stems.get(stem)
-        if ids is None:
-            if len(self.stems) >= REMEMBERED:
-                self.stems.clear()
-            plain = stem.isascii() and stem.isalpha() and stem.islower()
-            ids = self.stems[stem] = self._plain(stem) if plain else self._whole(stem)
-        return ids
+        """Ids of a word of lower-case Latin letters, which needs no normalising or splitting."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTES)
+        return array("I", [x.id for x in self.model.tokenize(word)]).tobytes()
+
+    def _learn(self, word: str) -> bytes:
+        if not self.folds:
+            return self._whole(word)
+        stem = word.rstrip(self.MARKS)
+        if not stem.isalpha() or max(stem) > "\u024f" or "\u0130" in stem:
+            return self._whole(word)  # no letters of the Latin blocks alone, or one with an odd small form
+        plain = stem.lower()
+        if plain == word:
+            return self._plain(word)
+        return self[plain] + self[word[len(stem):]] if len(stem) < len(word) else self[plain]
 
     def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(self.MARKS) if self.folds else ""
-        if stem.isalpha():
-            ids = self._stem(stem.lower() if stem.isascii() else stem)
-            if len(stem) < len(word):
-                ids += self._stem(word[len(stem):])
-        else:
-            ids = self._whole(word)
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._learn(word)
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids

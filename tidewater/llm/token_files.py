@@ -26,7 +26,7 @@ from tidewater.session import broadcast_if_small
 BLOCK_IDS = 1 << 16
 MARKER = b"idplanes"
 #: Text that goes into one file, which readers load whole.
-BYTES_PER_FILE = 32 << 20
+BYTES_PER_FILE = 16 << 20
 
 
 def pack_block(ids: np.ndarray, bits: bool) -> list[bytes]:
