@@ -138,8 +138,11 @@ def test_tolerant_segments_lose_no_link():
     r = np.random.default_rng(5)
     bands = shingle_join.Bands(80, 100).plan({i: 10**9 for i in range(100)})
     assert any(tolerant for _, tolerant, _ in bands.plans) and any(spare for *_, spare in bands.plans)
-    for _ in range(3000):
-        base = r.integers(0, 2**64, r.integers(5, 90), dtype=np.uint64)
+    shared = r.integers(0, 2**64, 40, dtype=np.uint64)
+    bands.common = np.sort(shared)
+    for turn in range(3000):
+        base = r.integers(0, 2**64, r.integers(0, 60), dtype=np.uint64)
+        base = np.concatenate([base, shared[:turn % 41]])
         drop = r.integers(0, max(1, len(base) // 10) + 1, 2)
         more = r.integers(0, 2**64, drop[1], dtype=np.uint64)
         a, b = np.unique(base), np.unique(np.concatenate([base[drop[0]:], more]))
