@@ -2,8 +2,7 @@
 
 ``String.split(regex)`` drops trailing empty tokens, keeps leading and interior
 ones, and turns the empty string into one empty token. Spark's ``split`` keeps
-trailing empties, so the trailing delimiters are stripped first (anchored with
-``\\z``; ``$`` would also match before a final newline):
+trailing empties, so the trailing delimiters are trimmed first, in time linear in the text:
 
 * ``""``                  -> ``[""]``
 * only delimiters          -> ``[]``
@@ -28,10 +27,13 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def jvm_split(text: Column | str, pattern: str) -> Column:
-    """Array of tokens of ``text`` split on regex ``pattern`` by the JVM rule."""
+def jvm_split(text: Column | str, pattern: str, delimiters: str) -> Column:
+    """Array of tokens of ``text`` split on regex ``pattern`` by the JVM rule.
+
+    ``delimiters`` holds the characters of which each match of ``pattern`` consists.
+    """
     t = _as_col(text)
-    stripped = F.regexp_replace(t, F.lit(f"(?:{pattern})+\\z"), F.lit(""))
+    stripped = F.rtrim(t, F.lit(delimiters))
     return (F.when(t.isNull(), F.lit(None).cast("array<string>"))
             .when(t == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
@@ -40,14 +42,14 @@ def jvm_split(text: Column | str, pattern: str) -> Column:
 
 def split_space(text: Column | str) -> Column:
     """Tokens split on single spaces; interior double spaces give empty tokens."""
-    return jvm_split(text, SPACE)
+    return jvm_split(text, SPACE, SPACE)
 
 
 def split_whitespace(text: Column | str) -> Column:
     """Tokens split on runs of ASCII whitespace."""
-    return jvm_split(text, WHITESPACE_RUN)
+    return jvm_split(text, WHITESPACE_RUN, " \t\n\x0B\f\r")
 
 
 def split_fields(text: Column | str, delimiter: str) -> Column:
-    """Delimited fields by the JVM rule: trailing empty fields are dropped."""
-    return jvm_split(text, delimiter)
+    """Fields between single characters ``delimiter`` by the JVM rule: trailing empty fields are dropped."""
+    return jvm_split(text, delimiter, delimiter)

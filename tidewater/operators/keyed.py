@@ -53,7 +53,7 @@ def slice_by_position(df: DataFrame, order_col: str, n: int = 2,
     pos = positions(df, order_col, [], block_size)
     return pos.withColumn(
         "slice_id",
-        F.floor(((F.col("pos") + 1) * F.lit(n) - 1) / total).cast("int")).drop("pos")
+        F.call_function("div", (F.col("pos") + 1) * F.lit(n) - 1, total).cast("int")).drop("pos")
 
 
 def sum_by_key(df: DataFrame, k: str = "k", v: str = "v") -> DataFrame:
@@ -104,8 +104,10 @@ def truncated_mean_by_key(df: DataFrame, k: str = "k", v: str = "v") -> DataFram
 
 
 def mean_by_key(df: DataFrame, k: str = "k", v: str = "v") -> DataFrame:
-    """Per key: the arithmetic mean as a double."""
-    return mean_from_sum_count(sum_count_by_key(df, k, v), k, truncate=False)
+    """Per key: the arithmetic mean as a double, also where the sum leaves 64 bits."""
+    sums = df.filter(F.col(v).isNotNull()).groupBy(k).agg(
+        F.sum(F.col(v).cast("decimal(20,0)")).alias("s"), F.count(v).alias("c"))
+    return mean_from_sum_count(sums, k, truncate=False)
 
 
 def collect_by_key(df: DataFrame, k: str = "k", v: str = "v") -> DataFrame:

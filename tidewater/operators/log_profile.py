@@ -33,11 +33,13 @@ def partition_profile(log: DataFrame) -> DataFrame:
 
 def topic_throughput(log: DataFrame, length: str = "1 minute") -> DataFrame:
     """Per (topic, minute of record time): records, value bytes and null keys."""
-    rec = distinct_records(log.select(*RECORD_ID, "timestamp", "key", "value"))
+    rec = distinct_records(log.select(
+        *RECORD_ID, "timestamp", F.col("key").isNull().alias("no_key"),
+        F.coalesce(F.octet_length("value"), F.lit(0)).cast("long").alias("bytes")))
     return (rec.groupBy("topic", interval_start("timestamp", length).alias("minute_start"))
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.sum(F.coalesce(F.octet_length("value"), F.lit(0)).cast("long")).alias("value_bytes"),
-                 F.count(F.when(F.col("key").isNull(), 1)).alias("keys_null")))
+                 F.sum("bytes").alias("value_bytes"),
+                 F.count(F.when(F.col("no_key"), 1)).alias("keys_null")))
 
 
 def duplicate_deliveries(log: DataFrame) -> DataFrame:

@@ -195,8 +195,7 @@ def catchup_batches(log: DataFrame, offsets: DataFrame, marks: DataFrame, group:
     """Batches of a rate-limited restart: record i of a partition goes to batch i div M."""
     if max_per_partition < 1:
         raise ValueError("max_per_partition must be positive")
-    read = stream_resume(log.select("topic", "partition", "offset", "key", "value", "timestamp",
-                                    "timestampType"), offsets, marks, group, topic)
+    read = stream_resume(log.select("topic", "partition", "offset"), offsets, marks, group, topic)
     pos = ordered.positions(read.select("partition", "offset"), "offset", ["partition"], block_size)
     return (pos.withColumn("batch", F.expr(f"pos div {int(max_per_partition)}"))
             .groupBy("batch", "partition")

@@ -72,10 +72,14 @@ def latest_per_key(parsed: DataFrame, key: str = "orderid", name: str = "name")
 
 
 def upsert(target: DataFrame, winners: DataFrame, key: str = "orderid") -> DataFrame:
-    """``target`` after inserting new keys and overwriting existing ones with ``winners``."""
-    cols = target.columns
-    return (target.join(winners.select(key), key, "left_anti")
-            .unionByName(winners.select(*cols)))
+    """``target`` after inserting new keys and overwriting existing ones with ``winners``.
+
+    One full outer join, so that the work behind ``winners`` is done once.
+    """
+    new = winners.select(F.struct(*target.columns).alias("_new"), F.col(key).alias("_key"))
+    old = target.select(F.struct(*target.columns).alias("_old"), F.col(key).alias("_own"))
+    kept = F.coalesce("_new", "_old")
+    return old.join(new, F.col("_own") == F.col("_key"), "full_outer").select(kept.alias("row")).select("row.*")
 
 
 def change_summary(target: DataFrame, winners: DataFrame, key: str = "orderid",

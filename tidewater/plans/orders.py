@@ -18,7 +18,7 @@ LEDGER_GROUP = "ledger-tx"
 
 def _orders(spark, folder) -> DataFrame:
     log = table(spark, folder, MESSAGE_LOG)
-    return distinct_records(topic_records(log, ORDERS_TOPIC))
+    return distinct_records(topic_records(log, ORDERS_TOPIC).select("topic", "partition", "offset", "value"))
 
 
 def filter_contains(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +39,8 @@ def quarantine_malformed_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_winners(spark: SparkSession, folder: str, group: str = UPSERT_GROUP) -> DataFrame:
     """The latest name per order id among what ``group`` reads from its clamped positions."""
-    read = off.stream_resume(table(spark, folder, MESSAGE_LOG), table(spark, folder, CONSUMER_OFFSETS),
+    log = table(spark, folder, MESSAGE_LOG).select("topic", "partition", "offset", "timestamp", "value")
+    read = off.stream_resume(log, table(spark, folder, CONSUMER_OFFSETS),
                              table(spark, folder, RETENTION_MARKS), group, ORDERS_TOPIC, clamp=True)
     return orders.latest_per_key(orders.parse_orders(read))
 
@@ -59,7 +60,8 @@ def upsert_change_summary(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_transactional(spark: SparkSession, folder: str, group: str = LEDGER_GROUP) -> DataFrame:
     """Every ledger record read since the group's stored offsets, parsed; any malformed
     record fails the whole job."""
-    read = off.stream_resume(table(spark, folder, MESSAGE_LOG), table(spark, folder, CONSUMER_OFFSETS),
+    log = table(spark, folder, MESSAGE_LOG).select("topic", "partition", "offset", "value")
+    read = off.stream_resume(log, table(spark, folder, CONSUMER_OFFSETS),
                              table(spark, folder, RETENTION_MARKS), group, LEDGER_TOPIC, clamp=False)
     parsed = orders.parse_orders(read, on_malformed="fail", key="id")
     return parsed.select("topic", "partition", "offset", "name", "id")

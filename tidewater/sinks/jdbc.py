@@ -18,6 +18,7 @@ only place that touches it.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager
@@ -137,7 +138,13 @@ def stage(df: DataFrame, target: JdbcTarget, prefix: str = "stage",
     name = f"{prefix}_{uuid.uuid4().hex[:16]}"
     props = {"numPartitions": str(max_writers), "batchsize": str(INSERT_BATCH),
              **target.properties}
-    df.write.jdbc(target.url, q(name), mode="errorifexists", properties=props)
+    try:
+        df.write.jdbc(target.url, q(name), mode="errorifexists", properties=props)
+    except Exception:
+        with connection(df.sparkSession, target) as conn:
+            if table_exists(conn, name):
+                drop_table(conn, name)
+        raise
     return name
 
 
@@ -145,6 +152,18 @@ def drop_table(conn, table: str) -> None:
     conn.createStatement().execute(f"DROP TABLE {q(table)}")
 
 
+def check_lengths(conn, staging: str, columns: dict[str, str]) -> None:
+    """Raise ValueError if a staged text is longer than its column, as a cast would cut it silently."""
+    for name, kind in columns.items():
+        limit = re.fullmatch(r"VARCHAR\((\d+)\)", kind.upper())
+        if limit:
+            rows = conn.createStatement().executeQuery(
+                f"SELECT COUNT(*) FROM {q(staging)} WHERE LENGTH({q(name)}) > {limit[1]}")
+            rows.next()
+            if rows.getLong(1):
+                raise ValueError(f"{rows.getLong(1)} values of {name} are longer than {kind}")
+
+
 def _distinct_select(staging: str, columns: dict[str, str]) -> str:
     cols = ", ".join(f"CAST(s.{q(c)} AS {t})" for c, t in columns.items())
     return f"SELECT DISTINCT {cols} FROM {q(staging)} s"
@@ -159,6 +178,7 @@ def dedupe_staged(conn, staging: str, columns: dict[str, str]) -> str:
     The copy is a base table because some engines accept nothing else as a
     ``MERGE`` source.
     """
+    check_lengths(conn, staging, columns)
     name = f"{staging}_d"
     create_table(conn, name, columns)
     cols = ", ".join(q(c) for c in columns)
@@ -224,6 +244,7 @@ def upsert(df: DataFrame, target: JdbcTarget, table: str, keys: list[str],
 def insert_select(conn, table: str, staging: str, columns: dict[str, str]) -> int:
     """Append the staged rows, each once, to ``table``."""
     cols = ", ".join(q(c) for c in columns)
+    check_lengths(conn, staging, columns)
     return execute(conn, f"INSERT INTO {q(table)} ({cols}) {_distinct_select(staging, columns)}")
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,8 +38,6 @@ def append_new_records(records: DataFrame, path: str, partition_by: str = "topic
 
 
 def _exists(spark, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path)
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

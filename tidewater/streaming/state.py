@@ -6,43 +6,39 @@ Returning ``None`` removes the key, as an update function returning no value
 does. Only keys present in a batch are emitted (update mode); the latest
 emitted row per key is the full state.
 
-Spark hands a key's rows of one batch to the function as an iterator of
-pandas chunks, so the fold runs chunk by chunk and a very frequent key never
-has to fit in memory at once. For algebraic folds (sums, counts, maxima) use
+The function is called once for each key of a batch and gets the key's values as
+an iterator of pandas chunks, so the chunk size never changes the result and a very
+frequent key never has to fit in memory at once. For algebraic folds (sums, counts, maxima) use
 a plain streaming ``groupBy().agg()`` instead: it combines partially before
 the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-Fold = Callable[[pd.Series, Any], Any]
+Fold = Callable[[Iterator[pd.Series], Any], Any]
 
 
 def keyed_fold(df: DataFrame, key: str, value: str, fold: Fold, state_type: str = "bigint",
                out: str = "state") -> DataFrame:
     """``(key, out)`` after folding each batch's values of a key into its state.
 
-    ``fold(values, old)`` gets one chunk of values and the previous state
-    (``None`` for a new key) and returns the new state, or ``None`` to drop
-    the key.
+    ``fold(values, old)`` gets an iterator over all chunks of the key's values in the
+    batch and the previous state (``None`` for a new key), and returns the new state,
+    or ``None`` to drop the key.
     """
     key_type = dict(df.dtypes)[key]
     out_schema = f"{key} {key_type}, {out} {state_type}"
     state_schema = f"s {state_type}"
 
     def step(keys, chunks, state):
-        current = state.get[0] if state.exists else None
-        for pdf in chunks:
-            current = fold(pdf[value], current)
-            if current is None:
-                break
+        current = fold((pdf[value] for pdf in chunks), state.get[0] if state.exists else None)
         if current is None:
             if state.exists:
                 state.remove()
@@ -54,6 +50,6 @@ def keyed_fold(df: DataFrame, key: str, value: str, fold: Fold, state_type: str
         step, out_schema, state_schema, "update", GroupStateTimeout.NoTimeout)
 
 
-def running_sum_fold(values: pd.Series, old):
-    """The running total, as a fold: ``sum(values) + (old or 0)``."""
-    return int(values.sum()) + (old or 0)
+def running_sum_fold(values: Iterator[pd.Series], old):
+    """The running total, as a fold: the sum of all values and the old total."""
+    return sum(int(chunk.sum()) for chunk in values) + (old or 0)
