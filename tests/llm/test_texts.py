@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 import re
 import zlib
 from array import array
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
@@ -276,4 +275,3 @@ def test_set_names_do_not_depend_on_order_or_batches():
     one = [shingle_join.set_id(x) for x in shingle_join.shingle_sets(pa.array(texts), 3)]
     each = [shingle_join.set_id(next(shingle_join.shingle_sets(pa.array([x]), 3))) for x in texts]
     assert one == each and len(set(one)) == 20
-    assert defaultdict(int, Counter(one)) and hashlib.sha256(str(one).encode()).digest()
