@@ -8,6 +8,7 @@ is worked out once, and a text is scored by summing table rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -101,7 +102,8 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], known: np.ndarray, languages:
     parts, floor, heat = grams @ weights, 0.0, 1.0
     if held.any():
         chosen = np.flatnonzero(held)
-        scores, right = vectors(chosen)[3] @ weights + bias, known[chosen]
+        means = [vectors(part)[3] for part in np.array_split(chosen, math.ceil(len(chosen) / 32))]
+        scores, right = np.concatenate(means) @ weights + bias, known[chosen]
         loss = {t: -np.log(softmax(scores * t)[np.arange(len(right)), right] + 1e-12).mean()
                 for t in (0.25, 0.5, 1.0, 2.0, 4.0)}
         heat = min(loss, key=loss.get)
