@@ -275,3 +275,39 @@ def test_set_names_do_not_depend_on_order_or_batches():
     one = [shingle_join.set_id(x) for x in shingle_join.shingle_sets(pa.array(texts), 3)]
     each = [shingle_join.set_id(next(shingle_join.shingle_sets(pa.array([x]), 3))) for x in texts]
     assert one == each and len(set(one)) == 20
+
+
+def test_sketches_never_overstate_a_difference():
+    import numpy as np
+
+    r = np.random.default_rng(8)
+    for _ in range(500):
+        pool = r.integers(0, 2**64, 3000, dtype=np.uint64)
+        a, b = (np.unique(pool[r.integers(0, r.integers(1, 3001), r.integers(1, 3001))]) for _ in range(2))
+        found = shingle_join.least_difference(shingle_join.sketch(a), shingle_join.sketch(b))
+        assert found <= len(np.setxor1d(a, b))
+        assert shingle_join.least_difference(shingle_join.sketch(a), shingle_join.sketch(a)) == 0
+
+
+def test_keys_of_many_sets_keep_all_connected(monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(shingle_join, "WAITING_KEYS", 40)
+    r = np.random.default_rng(9)
+    members = {key: r.choice(10_000, size, replace=False) + 10_000 * key
+               for key, size in enumerate([1, 2, 20, 24, 25, 90, 400])}
+    rows = r.permutation([(key, name) for key, names in members.items() for name in names])
+    batches = [shingle_join._packed([part[:, 0].astype(np.uint64)], [part[:, 1].astype(np.int64)], 1)
+               for part in np.array_split(rows, 30)]
+    head = {int(name): int(name) for _, name in rows}
+
+    def top(x):
+        while head[x] != x:
+            x = head[x]
+        return x
+
+    for batch in shingle_join._meet(iter(batches)):
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            head[top(a)] = top(b)
+    for names in members.values():
+        assert len({top(int(x)) for x in names}) == 1
