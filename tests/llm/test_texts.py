@@ -250,6 +250,28 @@ def test_quality_tells_held_out_texts(spark, empty):
     assert quality.grade_texts(odd, unknown, wanted=2).count() == len(odd_texts())
 
 
+def test_quality_tells_rare_forms_in_a_small_language(spark):
+    r = random.Random(10)
+
+    def made(i: int) -> tuple:
+        small, toxic = i % 10 == 0, i % 4 == 0
+        words = invented(i, r.randint(40, 80)).split(" ")
+        if small:
+            words = ["".join(r.choices("öäüßgwz", k=4)) for _ in words]
+        if toxic:  # made-up insults: one word in the large language, many rare forms of one in the small
+            for at in r.sample(range(len(words)), 4 if small else 1):
+                words[at] = "grumbol" + "".join(r.choices("öäüßgwz", k=3)) if small else "blorgface"
+        return i, " ".join(words), 1 if toxic else 2, small
+
+    docs = spark.createDataFrame([made(i) for i in range(3000)], "doc_id long, text string, grade int, small boolean")
+    model = quality.train(docs.where("doc_id < 2000"), docs.select("doc_id", "grade"), 3)
+    judged = quality.grade_texts(docs.where("doc_id >= 2000"), model, wanted=2).collect()
+    for small in (False, True):
+        for grade in (1, 2):
+            kept = [x.keep for x in judged if (x.small, x.grade) == (small, grade)]
+            assert sum(k == (grade == 2) for k in kept) >= 0.9 * len(kept) > 0
+
+
 def test_language_tells_held_out_texts(spark, empty):
     letters = {"aa": "aeioustrn", "bb": "uyzkwgöäß", "cc": "éèmpcvlqa"}
     r = random.Random(4)

@@ -1,10 +1,12 @@
 """Graded text quality by ordinal regression on hashed text.
 
-One weight per hashed feature gives a text a single score; ordered thresholds cut the
-score into grades (a cumulative-link model with logistic errors). From these follow the
-expected grade and the chance of at least the wanted grade, by which texts are selected.
-Features are the distinct words of a text, and by their share of the text its runs of
-marks and its immediate repetitions, so they see whole texts of any length.
+A text climbs from grade to grade, each step a logistic regression on the texts that
+reached it, so what marks one grade need not mark the next. The chance of a grade or more
+is the product of the steps up to it. From these follow the expected grade and the chance
+of at least the wanted grade, by which texts are selected.
+Features are the distinct words of a text, the beginnings that they share, and by their
+share of the text its runs of marks and its immediate repetitions, so they see whole texts
+of any length. Rare forms of one word count together through their common beginning.
 """
 
 from __future__ import annotations
@@ -17,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import ALNUM, NOT_BLANK, slices, text_bytes, word_hashes
+from tidewater.llm.words import ALNUM, NOT_BLANK, beginnings, slices, text_bytes, word_hashes
 
 FEATURE_BITS = 20
 #: Labelled texts that a model is fitted on at most, those of the smallest hashed doc_id.
 FIT_ROWS = 12_000
-#: Share of the rated texts that must have a feature for it to get a weight.
-LEAST_SHARE = 0.003
+#: Rated texts that must have a feature for it to get a weight, in any number of texts.
+LEAST_TEXTS = 3
+#: Bytes of a word's beginning.
+BEGINNING = 6
 _MARKS = NOT_BLANK & ~ALNUM
 _REPEATS = 0
 
@@ -31,73 +35,99 @@ _REPEATS = 0
 def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Feature numbers and values of each text; a text without words or marks has none."""
     data, offsets = text_bytes(texts)
-    words, _, at = word_hashes(data, offsets, ALNUM)
+    words, starts, at = word_hashes(data, offsets, ALNUM)
     marks, _, marks_at = word_hashes(data, offsets, _MARKS)
-    words, marks = words >> np.uint64(64 - FEATURE_BITS), marks >> np.uint64(64 - FEATURE_BITS)
+    stems, long = beginnings(data, starts, np.repeat(offsets[1:], np.diff(at)), BEGINNING, ALNUM)
+    words, marks, stems = (x >> np.uint64(64 - FEATURE_BITS) for x in (words, marks, stems))
     for row in range(len(texts)):
-        own, signs = words[at[row]:at[row + 1]], marks[marks_at[row]:marks_at[row + 1]]
+        here = slice(at[row], at[row + 1])
+        own, signs = words[here], marks[marks_at[row]:marks_at[row + 1]]
         if not len(own) + len(signs):
             yield np.zeros(0, np.uint32), np.zeros(0, np.float32)
             continue
-        found = np.unique(own)
+        found, first = np.unique(own, return_index=True)
+        shared, forms = np.unique(stems[here][first][long[here][first]], return_counts=True)
         kinds, counts = np.unique(signs, return_counts=True)
         repeated = np.count_nonzero(own[1:] == own[:-1])
         share = 4 * np.append(counts, repeated) / (len(own) + len(signs))
-        yield (np.concatenate([found, kinds, [_REPEATS]]).astype(np.uint32),
-               np.concatenate([np.ones(len(found)), share]).astype(np.float32))
+        yield (np.concatenate([found, shared, kinds, [_REPEATS]]).astype(np.uint32),
+               np.concatenate([np.ones(len(found)), np.log2(1 + forms), share]).astype(np.float32))
 
 
 @dataclass
 class OrdinalModel:
-    """Feature weights and rising thresholds; grade k is left for a higher one above threshold k."""
+    """Feature weights (a row per step) and offsets of the steps from each grade to the next."""
 
     weights: np.ndarray
-    thresholds: np.ndarray
+    offsets: np.ndarray
 
-    def tail(self, score: np.ndarray) -> np.ndarray:
-        """Per score the chances of exceeding each grade but the highest."""
-        return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - score[:, None], -60, 60)))
+    def tail(self, found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Per text, given by its features, the chances of exceeding each grade but the highest."""
+        score = np.array([self.weights[:, i] @ v for i, v in found]).reshape(-1, len(self.offsets)) + self.offsets
+        return np.cumprod(1 / (1 + np.exp(-np.clip(score, -60, 60))), axis=1)
 
-    def score(self, texts: pa.Array) -> np.ndarray:
-        return np.array([float(self.weights[i] @ v) for i, v in features(texts)])
 
+def _evidence(rows: list[tuple[np.ndarray, np.ndarray]], passed: np.ndarray) -> np.ndarray:
+    """How far each feature's texts depart from the common share of passed ones, squared; 0 for rare ones.
 
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, grade_count: int,
-        steps: int = 4000, penalty: float = 2e-5, rate: float = 0.1, seed: int = 7) -> OrdinalModel:
-    """Fit weights and thresholds by ``steps`` stochastic gradients with per-weight step sizes.
-
-    Rare features, which would only recall single texts, keep weight 0.
+    Features scaled by it learn fast where they tell texts apart, and hardly where they
+    only recall single texts.
     """
-    held = np.bincount(np.concatenate([i for i, _ in rows]), minlength=1 << FEATURE_BITS)
-    common = held >= max(3, LEAST_SHARE * len(rows))
-    column = np.cumsum(common) - 1
-    rows = [(column[i[common[i]]], v[common[i]]) for i, v in rows]
-    weights = np.zeros(np.count_nonzero(common))
+    count = lambda chosen: np.bincount(np.concatenate([np.zeros(0, np.uint32), *[i for i, _ in chosen]]),
+                                       minlength=1 << FEATURE_BITS)
+    held, share = count(rows), 1 - passed.mean()
+    failed = count([row for row, up in zip(rows, passed) if not up])
+    apart = (failed - held * share) ** 2 / (held * share * (1 - share) + 1)
+    scale = np.minimum(apart / 16, 2)
+    scale[(held < LEAST_TEXTS) | (scale < 0.01)] = 0
+    scale[_REPEATS] = max(scale[_REPEATS], 1)  # every text has it, only its value differs
+    return scale
+
+
+def _fit_step(rows: list[tuple[np.ndarray, np.ndarray]], passed: np.ndarray,
+              steps: int, penalty: float, rate: float, seed: int) -> tuple[np.ndarray, float]:
+    """Weights and offset of the chance that a text passes, by stochastic gradients with per-weight step sizes."""
+    scale = _evidence(rows, passed)
+    used = scale > 0
+    column = np.cumsum(used) - 1
+    rows = [(column[i[used[i]]], (v * scale[i])[used[i]]) for i, v in rows]
+    weights = np.zeros(np.count_nonzero(used))
     seen = np.full_like(weights, 1e-2)
-    share = np.array([np.mean(grades > k) for k in range(grade_count - 1)]).clip(0.01, 0.99)
-    thresholds = np.sort(np.log((1 - share) / share))
+    share = passed.mean().clip(0.01, 0.99)
+    offset = np.log(share / (1 - share))
     random = np.random.default_rng(seed)
     for _ in range(steps):
         batch = random.integers(0, len(rows), 64)
         index = np.concatenate([rows[i][0] for i in batch])
         value = np.concatenate([rows[i][1] for i in batch])
         owner = np.repeat(np.arange(len(batch)), [len(rows[i][0]) for i in batch])
-        score = np.bincount(owner, weights[index] * value, minlength=len(batch))
-        own = grades[batch]
-        cut = np.concatenate([[-60.0], thresholds, [60.0]])
-        low = 1 / (1 + np.exp(np.clip(cut[own] - score, -60, 60)))  # chance above the grade's lower end
-        high = 1 / (1 + np.exp(np.clip(cut[own + 1] - score, -60, 60)))  # and above its upper end
-        pull = 1 - low - high  # derivative of the log-likelihood by the score
+        score = np.bincount(owner, weights[index] * value, minlength=len(batch)) + offset
+        pull = passed[batch] - 1 / (1 + np.exp(-np.clip(score, -60, 60)))
         grad = np.bincount(index, pull[owner] * value, minlength=len(weights)) / len(batch) - penalty * weights
         seen += grad**2
         weights += rate * grad / np.sqrt(seen)
-        mass = np.maximum(low - high, 1e-9)
-        move = (np.bincount(own + 1, high * (1 - high) / mass, grade_count + 1)
-                - np.bincount(own, low * (1 - low) / mass, grade_count + 1))
-        thresholds = np.sort(thresholds + rate * move[1:-1] / len(batch))
-    whole = np.zeros(1 << FEATURE_BITS)
-    whole[common] = weights
-    return OrdinalModel(whole, thresholds)
+        offset += rate * pull.mean()
+    whole = np.zeros(1 << FEATURE_BITS, np.float32)
+    whole[used] = weights * scale[used]
+    return whole, offset
+
+
+def untaught(grade_count: int) -> OrdinalModel:
+    """A model that finds every grade equally likely."""
+    return OrdinalModel(np.zeros((grade_count - 1, 1 << FEATURE_BITS), np.float32),
+                        np.log(np.arange(grade_count - 1, 0, -1)))
+
+
+def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, grade_count: int,
+        steps: int = 3000, penalty: float = 2e-5, rate: float = 0.1, seed: int = 7) -> OrdinalModel:
+    """Fit each step on the texts that reached its grade; one that none reached stays untaught."""
+    model = untaught(grade_count)
+    for k in range(grade_count - 1):
+        reached = np.flatnonzero(grades >= k)
+        if len(reached):
+            model.weights[k], model.offsets[k] = _fit_step(
+                [rows[i] for i in reached], grades[reached] > k, steps, penalty, rate, seed)
+    return model
 
 
 def train(docs: DataFrame, grades: DataFrame, grade_count: int, fit_rows: int = FIT_ROWS) -> OrdinalModel:
@@ -124,7 +154,7 @@ def train(docs: DataFrame, grades: DataFrame, grade_count: int, fit_rows: int =
     rows = [(np.frombuffer(i.as_py(), np.uint32), np.frombuffer(v.as_py(), np.float32))
             for i, v in zip(table["i"], table["v"])]
     if not rows:
-        return OrdinalModel(np.zeros(1 << FEATURE_BITS), np.log(np.arange(1, grade_count) / np.arange(grade_count - 1, 0, -1)))
+        return untaught(grade_count)
     return fit(rows, table["grade"].to_numpy(), grade_count)
 
 
@@ -143,8 +173,7 @@ def grade_texts(docs: DataFrame, model: OrdinalModel, wanted: int, chance: float
         for batch in slices(batches, "text"):
             found = list(features(batch.column("text")))
             empty = np.array([not len(i) for i, _ in found])
-            score = np.array([float(own.weights[i] @ v) for i, v in found])
-            chances = np.where(empty[:, None], 0.0, own.tail(score))
+            chances = np.where(empty[:, None], 0.0, own.tail(found))
             tail = chances[:, wanted - 1]
             yield pa.record_batch([*batch.columns, pa.array(chances.sum(axis=1)), pa.array(tail),
                                    pa.array(tail >= chance)], [*names, "expected_grade", "tail", "keep"])

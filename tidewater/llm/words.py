@@ -123,6 +123,20 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     return h, at, np.searchsorted(at, offsets)
 
 
+def beginnings(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, length: int,
+               table: np.ndarray = NOT_BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """Hash the first ``length`` bytes of each word, A-Z read as a-z, and tell which words have as many.
+
+    ``starts`` has the byte at which each word starts, ``stops`` the one at which its row ends.
+    """
+    hashes, whole = np.zeros(len(starts), dtype=np.uint64), starts + length <= stops
+    for i, power in enumerate(_powers(length)[0]):
+        part = data[np.minimum(starts + i, len(data) - 1)]
+        whole &= table[part]
+        hashes += _BYTE_CODES[part] * power
+    return mix(hashes + np.uint64(length)), whole
+
+
 def grams(hashes: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``k`` words within a row, and the first run of each row."""
     n = max(0, len(hashes) - k + 1)
