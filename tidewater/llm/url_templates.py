@@ -1,7 +1,7 @@
 """URL verdicts from host and path rules and from a tree of path templates per host.
 
-A path segment whose value is rare at its place on its host varies, and a wildcard
-stands for it; what is left are the branches of the host's tree. Sibling branches whose
+A path segment whose value only a few pages have at its place on their host varies, and a
+wildcard stands for it, however large the host is; what is left are the branches of the host's tree. Sibling branches whose
 shares of labelled pages that are bad differ from the siblings' median by no more than
 chance are merged, from the last fixed segment towards the first. A template is rejected when its share of bad pages,
 smoothed towards the overall share, reaches a threshold.
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.shared import saved
 from tidewater.session import broadcast_if_small
 
-#: A segment value is fixed if at least one in so many pages has it at that place.
-MOST_BRANCHES = 50
+#: A segment value is fixed if so many pages have it at its place; fewer never differ by more than chance.
+LEAST_PAGES = 4
 #: Passes that merge branches, each one fixed segment nearer to the host.
 MERGE_PASSES = 2
 #: Labelled pages that the overall share counts as.
@@ -47,19 +47,20 @@ def split_url(url: Column) -> tuple[Column, Column]:
 
 
 def _templates(pages: DataFrame) -> DataFrame:
-    """``pages`` (host, path and others) with the path's template before merging."""
-    cut = pages.withColumn("segments", F.split("path", "/"))
-    places = cut.select("host", F.size("segments").alias("depth"), F.posexplode("segments").alias("place", "segment"))
-    counts = places.groupBy("host", "depth", "place", "segment").agg(F.count("*").alias("n"))
-    totals = counts.groupBy("host", "depth", "place").agg(F.sum("n").alias("total"))
-    fixed = (counts.join(totals, ["host", "depth", "place"]).where(F.col("n") * MOST_BRANCHES >= F.col("total"))
-             .groupBy("host").agg(F.collect_list(F.struct("depth", "place", "segment")).alias("fixed")))
-    of_host = broadcast_if_small(saved(fixed.withColumnRenamed("host", "of_host"), "url-branches"))
-    known = lambda segment, place: F.exists("fixed", lambda f: (f["depth"] == F.size("segments"))
-                                            & (f["place"] == place) & (f["segment"] == segment))
-    template = F.transform("segments", lambda s, i: F.when(known(s, i), s).otherwise("*"))
-    return (cut.join(of_host, F.col("host") == F.col("of_host"), "left")
-            .withColumn("template", F.array_join(template, "/")).drop("segments", "fixed", "of_host"))
+    """``pages`` (page_id, host, path, bad) with the path's template before merging."""
+    segments = F.split("path", "/")
+    places = pages.select("*", F.size(segments).alias("depth"), F.posexplode(segments).alias("place", "segment"))
+    key = ["host", "depth", "place", "segment"]
+    fixed = (places.where("segment <> ''").groupBy(key).count().where(F.col("count") >= LEAST_PAGES)
+             .select(*key, F.col("segment").alias("name")))
+    known = places.join(broadcast_if_small(saved(fixed, "url-branches")), key, "left")
+    name = F.when(F.col("segment") == "", "").otherwise(F.coalesce("name", F.lit("*")))
+    # Equal rows share their segments, so they are counted and repeated afterwards.
+    whole = known.groupBy("page_id", "host", "path", "bad").agg(
+        F.array_sort(F.collect_set(F.struct("place", name.alias("name")))).alias("names"),
+        F.count_if(F.col("place") == 0).alias("times"))
+    return whole.select("page_id", "host", "path", "bad", F.array_join(F.col("names.name"), "/").alias("template"),
+                        F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("time")).drop("time")
 
 
 def _merged(branches: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """
     host, path = split_url(F.col("url").cast("string"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"), F.col("bad").cast("int").alias("bad"))
-    found = _templates(parts)
+    found = saved(_templates(parts), "url-pages")
     branches = saved(found.groupBy("host", "template").agg(
         F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")), "url-templates")
     labelled, bad = branches.agg(F.sum("labelled"), F.sum("bad")).first()
