@@ -131,6 +131,17 @@ def test_similar_texts_equal_all_pairs(spark, words, percent, monkeypatch):
     assert {x.doc_id for x in kept.collect()} == {i for i, (_, c) in expected.items() if i == c}
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    a, b, c, d = (invented(500 + i, 60) for i in range(4))
+    rows = [(5, a), (5, a), (3, a + " more"), (None, a), (7, b), (7, c), (6, b), (None, d), (None, d), (None, d + " more"),
+            (None, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = Counter((x.doc_id, x.text) for x in shingle_join.keep_one(docs).collect())
+    last = [x for x in kept if x[0] is None and x[1]]
+    assert len(last) == 1 and last[0][1] in (d, d + " more")
+    assert kept == Counter([(3, a + " more"), (7, c), (6, b), last[0], (None, None), (9, "")])
+
+
 def test_tolerant_segments_lose_no_link():
     import numpy as np
 
