@@ -73,10 +73,12 @@ def _evidence(rows: list[tuple[np.ndarray, np.ndarray]], passed: np.ndarray) ->
     Features scaled by it learn fast where they tell texts apart, and hardly where they
     only recall single texts.
     """
-    count = lambda chosen: np.bincount(np.concatenate([np.zeros(0, np.uint32), *[i for i, _ in chosen]]),
-                                       minlength=1 << FEATURE_BITS)
-    held, share = count(rows), 1 - passed.mean()
-    failed = count([row for row, up in zip(rows, passed) if not up])
+    held, failed = np.zeros((2, 1 << FEATURE_BITS))
+    for (i, _), up in zip(rows, passed):
+        held[i] += 1
+        if not up:
+            failed[i] += 1
+    share = 1 - passed.mean()
     apart = (failed - held * share) ** 2 / (held * share * (1 - share) + 1)
     scale = np.minimum(apart / 16, 2)
     scale[(held < LEAST_TEXTS) | (scale < 0.01)] = 0
@@ -89,7 +91,7 @@ def _fit_step(rows: list[tuple[np.ndarray, np.ndarray]], passed: np.ndarray,
     """Weights and offset of the chance that a text passes, by stochastic gradients with per-weight step sizes."""
     scale = _evidence(rows, passed)
     used = scale > 0
-    column = np.cumsum(used) - 1
+    column, scale = (np.cumsum(used) - 1).astype(np.int32), scale.astype(np.float32)
     rows = [(column[i[used[i]]], (v * scale[i])[used[i]]) for i, v in rows]
     weights = np.zeros(np.count_nonzero(used))
     seen = np.full_like(weights, 1e-2)
