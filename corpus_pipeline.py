@@ -7,6 +7,7 @@ tables, and returns a DataFrame. All stages but the last return the columns of d
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm import chunk_reuse, language, mixing, shingle_join
 from tidewater.llm.queries import SOURCE_WEIGHTS, TOKENIZER, graded_with, table
@@ -20,9 +21,12 @@ def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told with enough certainty."""
+    """Keep the documents whose language can be told with enough certainty.
+
+    Where no document names its language there is nothing to learn from, and all that have a letter stay.
+    """
     if docs.where("lang is not null and text is not null and doc_id is not null").isEmpty():
-        return docs.limit(0)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     told = language.tell_languages(docs, language.train(docs))
     return told.where("accepted").select(docs.columns)
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from tidewater.llm import chunk_reuse, language, license_scan, mixing, quality, shingle_join, token_files
 from tidewater.llm.license_scan import Template
 from tidewater.llm.shared import linked_groups, new_folder
@@ -301,6 +302,12 @@ def test_language_tells_held_out_texts(spark, empty):
         language.train(empty.selectExpr("doc_id", "text", "source lang"))
 
 
+def test_documents_stay_where_none_names_its_language(spark):
+    rows = [(1, "some words", None), (2, "été", None), (3, "12 !?", None), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {x.doc_id for x in corpus_pipeline.language_stage(spark, docs, "").collect()} == {1, 2}
+
+
 def test_set_names_do_not_depend_on_order_or_batches():
     import pyarrow as pa
 
