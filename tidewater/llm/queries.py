@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import (chunk_reuse, language, license_scan, mixing, pivot_index, quality, shingle_join,
-                           token_files, url_templates, vector_topk)
+from tidewater.llm import (chunk_reuse, language, lexical_search, license_scan, mixing, packing, pivot_index, quality,
+                           shingle_join, token_files, url_templates, vector_topk)
 from tidewater.llm.license_scan import Template
 from tidewater.llm.shared import new_folder
 from tidewater.llm.token_coder import tokenizer_path
@@ -14,6 +14,9 @@ from tidewater.llm.url_templates import Rule
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+#: Tokenizer of packed windows, and the id that closes each text there.
+PACKED_TOKENIZER = "byte_bpe_50k.json"
+PACKED_END_ID = 0
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 
 #: Grades of the quality model: junk, readable but toxic, clean.
@@ -120,3 +123,14 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     bad = F.max((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
     labels = table(spark, folder, "labels").where("doc_id is not null").groupBy("doc_id").agg(bad)
     return url_templates.judge_urls(pages.join(labels, "doc_id", "left"), URL_RULES)
+
+
+def passage_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark passage best, to find where passages leaked into the corpus."""
+    return lexical_search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into training windows of 1,024 tokens; return each piece's place, size and checksum."""
+    pieces = packing.pack_texts(table(spark, folder, "documents"), tokenizer_path(PACKED_TOKENIZER), PACKED_END_ID)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
