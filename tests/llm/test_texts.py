@@ -298,8 +298,10 @@ def test_language_tells_held_out_texts(spark, empty):
                                 "doc_id long, text string, score int")
     for x in language.tell_languages(odd, model).collect():
         assert (x.lang_pred == "und") == (not any(map(str.isalpha, x.text or ""))) and 0 <= x.score <= 1
-    with pytest.raises(ValueError):
-        language.train(empty.selectExpr("doc_id", "text", "source lang"))
+    none = spark.createDataFrame([(1, "ab", "aa")], "doc_id long, text string, lang string")  # too short to learn from
+    for nothing in (empty.selectExpr("doc_id", "text", "source lang"), none):
+        unknowing = language.train(nothing)
+        assert {(x.lang_pred, x.accepted) for x in language.tell_languages(odd, unknowing).collect()} == {("und", False)}
 
 
 def test_documents_stay_where_none_names_its_language(spark):
@@ -308,6 +310,39 @@ def test_documents_stay_where_none_names_its_language(spark):
     assert {x.doc_id for x in corpus_pipeline.language_stage(spark, docs, "").collect()} == {1, 2}
 
 
+def test_stages_keep_columns_that_are_named_like_their_own(spark, tmp_path):
+    rows = [(i, invented(i, 30), "en", "a", i, -i, "x", 0.5) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, size int, copies int, keep string, score double")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    given = {tuple(x) for x in docs.collect()}
+    for stage in (corpus_pipeline.quality_stage, corpus_pipeline.language_stage, corpus_pipeline.near_duplicate_stage,
+                  corpus_pipeline.mixing_stage):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and {tuple(x) for x in kept.collect()} == given  # no labels: nothing against any
+
+
+def test_notices_need_their_own_words_and_version(spark):
+    grant = "permission is hereby granted free of charge to any person"
+    gpl = Template("gpl-3", "licensed under the gnu general public license version 3", needs="license version 3")
+    texts = ["free of charge " * 8, grant, grant.replace("hereby", "now"), gpl.text, gpl.text.replace("3", "2"),
+             gpl.text.replace("gnu ", ""), gpl.text.replace("version", "v")]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = license_scan.scan_licenses(rows, [Template("grant", grant), gpl]).orderBy("doc_id").collect()
+    assert [x.labels for x in found] == ["", "grant", "grant", "gpl-3", "", "gpl-3", ""]
+    with pytest.raises(ValueError):
+        license_scan.scan_licenses(rows, [Template("x", "one two three", needs="one three")])
+
+
+def test_small_sources_come_near_their_targets(spark):
+    r = random.Random(12)
+    rows = [(i, invented(i, r.choice([20, 50, 2000])), f"s{i % 9}") for i in range(360)]
+    plan = mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), [5, 2, 1]).collect()
+    taken = Counter()
+    for x in plan:
+        taken[x.source] += x.size * x.copies
+    assert all(abs(taken[x.source] / x.target - 1) < 0.05 for x in plan)
+
+
 def test_set_names_do_not_depend_on_order_or_batches():
     import pyarrow as pa
 

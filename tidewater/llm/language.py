@@ -116,7 +116,8 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], known: np.ndarray, languages:
 def train(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
     """Fit a model on ``docs`` (doc_id, text, lang), at most ``fit_rows`` rows with both text and lang.
 
-    Counts of trigrams, not texts, come to the driver. Raises ValueError without any such row.
+    Counts of trigrams, not texts, come to the driver. Without any such row, or if none has
+    three bytes of text, the model knows no language.
     """
     chosen = (docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
@@ -140,7 +141,7 @@ def train(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
 
     table = texts.mapInArrow(run, "id long, lang string, i binary, v binary").toArrow().sort_by([("id", "ascending"), ("lang", "ascending")])
     if not table.num_rows:
-        raise ValueError("no text with a known language to learn from")
+        return LanguageModel([], np.zeros((1 << GRAM_BITS, 0), np.float32), np.zeros(0), 0.0)
     languages = sorted(set(table["lang"].to_pylist()))
     rows = [(np.frombuffer(i.as_py(), np.uint16), np.frombuffer(v.as_py(), np.float32))
             for i, v in zip(table["i"], table["v"])]
@@ -150,8 +151,9 @@ def train(docs: DataFrame, fit_rows: int = FIT_ROWS) -> LanguageModel:
 def tell_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with lang_pred, score (calibrated chance that it is right) and accepted.
 
-    A text that is null or has no letter is ``und`` with score 0 and not accepted; any
-    other gets its likeliest language, and is accepted from the model's least score up.
+    A text that is null or has no letter is ``und`` with score 0 and not accepted, and so are
+    all if the model knows no language; any other gets its likeliest language, and is
+    accepted from the model's least score up.
     All rows and columns stay; columns with the added names are replaced.
     """
     docs = docs.drop("lang_pred", "score", "accepted")
@@ -162,6 +164,10 @@ def tell_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         own = shared.value
         for batch in slices(batches, "text"):
             texts = batch.column("text")
+            if not own.languages:
+                unknown = [[UNKNOWN] * len(texts), [0.0] * len(texts), [False] * len(texts)]
+                yield pa.record_batch([*batch.columns, *map(pa.array, unknown)], [*names, "lang_pred", "score", "accepted"])
+                continue
             chances, letters = own.chances(texts), has_letter(texts)
             best, score = chances.argmax(axis=1), np.where(letters, chances.max(axis=1), 0.0)
             told = [own.languages[i] if ok else UNKNOWN for i, ok in zip(best, letters)]

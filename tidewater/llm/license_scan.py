@@ -28,23 +28,33 @@ COVER = 0.75
 
 @dataclass(frozen=True)
 class Template:
-    """Words to look for; an exact one must stand word for word."""
+    """Words to look for; an exact one must stand word for word.
+
+    Of the others most words must be found, and all of ``needs``, a part of ``text`` that tells
+    the notice from similar ones, such as its version.
+    """
 
     label: str
     text: str
     exact: bool = False
+    needs: str = ""
+
+
+def _word_runs(text: str) -> list[int]:
+    hashes, _, at = word_hashes(*text_bytes(pa.array([text])), ALNUM)
+    return grams(hashes, at, RUN_WORDS)[0].view(np.int64).tolist()
 
 
 def _positions(spark: SparkSession, templates: list[Template]) -> DataFrame:
     rows = []
     for number, x in enumerate(templates):
-        hashes, _, at = word_hashes(*text_bytes(pa.array([x.text])), ALNUM)
-        runs, _ = grams(hashes, at, RUN_WORDS)
-        if not len(runs):
-            raise ValueError(f"a template needs {RUN_WORDS} words: {x.text!r}")
-        rows += [(int(h), number, place, len(runs), x.label, x.exact) for place, h in enumerate(runs.view(np.int64))]
-    return spark.createDataFrame(
-        rows, "run long, template int, template_place int, runs int, label string, exact boolean")
+        runs, needed = _word_runs(x.text), _word_runs(x.needs)
+        if not runs or (x.needs and not needed) or not set(needed) <= set(runs):
+            raise ValueError(f"a template needs {RUN_WORDS} words, and so does what must be found of it: {x!r}")
+        rows += [(run, number, place, len(runs), x.label, x.exact, [runs.index(y) for y in needed])
+                 for place, run in enumerate(runs)]
+    return spark.createDataFrame(rows, "run long, template int, template_place int, runs int, label string, exact boolean, "
+                                       "needed array<int>")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,20 +79,21 @@ def find_spans(docs: DataFrame, templates: list[Template]) -> DataFrame:
             .withColumn("row", F.monotonically_increasing_id())
             .select("row", "doc_id", "n_words", F.posexplode_outer("runs").alias("place", "run")))
     votes = (runs.join(F.broadcast(_positions(docs.sparkSession, templates)), "run", "left")
-             .groupBy("row", "doc_id", "n_words", "template", "runs", "label", "exact",
+             .groupBy("row", "doc_id", "n_words", "template", "runs", "label", "exact", "needed",
                       (F.col("place") - F.col("template_place")).alias("diagonal"))
-             .agg(F.count("template").alias("votes"), F.min("place").alias("first_word"),
+             .agg(F.collect_set("template_place").alias("votes"), F.min("place").alias("first_word"),
                   (F.max("place") + RUN_WORDS - 1).alias("last_word")))
     order = Window.partitionBy("row", "template").orderBy("first_word", "diagonal")
     apart = ((F.col("first_word") - F.lag("last_word").over(order) > SLACK)
              | (F.abs(F.col("diagonal") - F.lag("diagonal").over(order)) > SLACK) | F.col("exact"))
     merged = (votes.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("span", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy("row", "doc_id", "n_words", "template", "runs", "label", "exact", "span")
-              .agg(F.sum("votes").alias("votes"), F.min("first_word").alias("first_word"),
+              .groupBy("row", "doc_id", "n_words", "template", "runs", "label", "exact", "needed", "span")
+              .agg(F.array_distinct(F.flatten(F.collect_list("votes"))).alias("found"), F.min("first_word").alias("first_word"),
                    F.max("last_word").alias("last_word")))
-    cover = F.when(F.col("votes") > F.col("runs"), 1.0).otherwise(F.col("votes") / F.col("runs"))
-    enough = F.when(F.col("exact"), F.col("votes") == F.col("runs")).otherwise(cover >= COVER)
+    cover = F.size("found") / F.col("runs")  # a place of the template counts once, however often its words stand there
+    enough = F.when(F.col("exact"), cover == 1).otherwise(
+        (cover >= COVER) & (F.size(F.array_except("needed", "found")) == 0))
     return merged.select("row", "doc_id", "n_words", F.when(enough, F.col("label")).alias("label"), "exact",
                          "first_word", "last_word", F.when(enough, cover).alias("cover"))
 

@@ -1,9 +1,9 @@
 """Graded text quality by ordinal regression on hashed text.
 
-A text climbs from grade to grade, each step a logistic regression on the texts that
-reached it, so what marks one grade need not mark the next. The chance of a grade or more
-is the product of the steps up to it. From these follow the expected grade and the chance
-of at least the wanted grade, by which texts are selected.
+One weight per feature gives every text a score, and rising thresholds part the scores into
+grades: the chance of more than grade k is the logistic function of the score less threshold
+k. From these follow the expected grade and the chance of at least the wanted grade, by
+which texts are selected.
 Features are the distinct words of a text, the beginnings that they share, and by their
 share of the text its runs of marks and its immediate repetitions, so they see whole texts
 of any length. Rare forms of one word count together through their common beginning.
@@ -28,6 +28,8 @@ FIT_ROWS = 12_000
 LEAST_TEXTS = 3
 #: Bytes of a word's beginning.
 BEGINNING = 6
+#: Scale of the features that tell most.
+MOST_SCALE = 6
 _MARKS = NOT_BLANK & ~ALNUM
 _REPEATS = 0
 
@@ -56,80 +58,81 @@ def features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 @dataclass
 class OrdinalModel:
-    """Feature weights (a row per step) and offsets of the steps from each grade to the next."""
+    """A weight for each feature, and the thresholds between grades in rising order."""
 
     weights: np.ndarray
-    offsets: np.ndarray
+    thresholds: np.ndarray
 
     def tail(self, found: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Per text, given by its features, the chances of exceeding each grade but the highest."""
-        score = np.array([self.weights[:, i] @ v for i, v in found]).reshape(-1, len(self.offsets)) + self.offsets
-        return np.cumprod(1 / (1 + np.exp(-np.clip(score, -60, 60))), axis=1)
+        return tails(np.array([self.weights[i] @ v for i, v in found]), self.thresholds)
 
 
-def _evidence(rows: list[tuple[np.ndarray, np.ndarray]], passed: np.ndarray) -> np.ndarray:
-    """How far each feature's texts depart from the common share of passed ones, squared; 0 for rare ones.
+def tails(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """Chances of exceeding each grade, a row per score."""
+    return 1 / (1 + np.exp(-np.clip(scores[:, None] - thresholds, -60, 60)))
 
-    Features scaled by it learn fast where they tell texts apart, and hardly where they
-    only recall single texts.
+
+def _evidence(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, grade_count: int) -> np.ndarray:
+    """A scale for each feature by how well it tells grades apart, 0 for rare ones.
+
+    Of the texts that have a grade or more, a feature's are compared with the common share
+    that has no more; the grade that tells most counts. Features scaled by it learn fast
+    where they tell texts apart, and hardly where they only recall single texts.
     """
-    held, failed = np.zeros((2, 1 << FEATURE_BITS))
-    for (i, _), up in zip(rows, passed):
-        held[i] += 1
-        if not up:
-            failed[i] += 1
-    share = 1 - passed.mean()
-    apart = (failed - held * share) ** 2 / (held * share * (1 - share) + 1)
-    scale = np.minimum(apart / 16, 2)
-    scale[(held < LEAST_TEXTS) | (scale < 0.01)] = 0
+    held = np.zeros((grade_count, 1 << FEATURE_BITS), np.float32)
+    for (i, _), grade in zip(rows, grades):
+        held[grade, i] += 1
+    apart = np.zeros(1 << FEATURE_BITS, np.float32)
+    for k in range(grade_count - 1):
+        reached = held[k:].sum(axis=0)
+        share = np.count_nonzero(grades == k) / max(1, np.count_nonzero(grades >= k))
+        apart = np.maximum(apart, (held[k] - reached * share) ** 2 / (reached * share * (1 - share) + 1))
+    scale = np.minimum(apart / 16, MOST_SCALE)
+    scale[(held.sum(axis=0) < LEAST_TEXTS) | (scale < 0.01)] = 0
     scale[_REPEATS] = max(scale[_REPEATS], 1)  # every text has it, only its value differs
     return scale
 
 
-def _fit_step(rows: list[tuple[np.ndarray, np.ndarray]], passed: np.ndarray,
-              steps: int, penalty: float, rate: float, seed: int) -> tuple[np.ndarray, float]:
-    """Weights and offset of the chance that a text passes, by stochastic gradients with per-weight step sizes."""
-    scale = _evidence(rows, passed)
+def untaught(grade_count: int) -> OrdinalModel:
+    """A model that has nothing against any text: each has the highest grade."""
+    return OrdinalModel(np.zeros(1 << FEATURE_BITS, np.float32), np.full(grade_count - 1, -60.0))
+
+
+def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, grade_count: int,
+        steps: int = 4000, penalty: float = 2e-5, rate: float = 0.1, seed: int = 7) -> OrdinalModel:
+    """Fit weights and thresholds to the grades by stochastic gradients with per-weight step sizes."""
+    scale = _evidence(rows, grades, grade_count)
     used = scale > 0
     column, scale = (np.cumsum(used) - 1).astype(np.int32), scale.astype(np.float32)
     rows = [(column[i[used[i]]], (v * scale[i])[used[i]]) for i, v in rows]
     weights = np.zeros(np.count_nonzero(used))
     seen = np.full_like(weights, 1e-2)
-    share = passed.mean().clip(0.01, 0.99)
-    offset = np.log(share / (1 - share))
+    above = np.array([np.mean(grades > k) for k in range(grade_count - 1)]).clip(0.01, 0.99)
+    thresholds = np.log((1 - above) / above)
     random = np.random.default_rng(seed)
     for _ in range(steps):
         batch = random.integers(0, len(rows), 64)
         index = np.concatenate([rows[i][0] for i in batch])
         value = np.concatenate([rows[i][1] for i in batch])
         owner = np.repeat(np.arange(len(batch)), [len(rows[i][0]) for i in batch])
-        score = np.bincount(owner, weights[index] * value, minlength=len(batch)) + offset
-        pull = passed[batch] - 1 / (1 + np.exp(-np.clip(score, -60, 60)))
+        score = np.bincount(owner, weights[index] * value, minlength=len(batch))
+        chance = np.pad(tails(score, thresholds), ((0, 0), (1, 1)), constant_values=((0, 0), (1, 0)))
+        row, grade = np.arange(len(batch)), grades[batch]
+        low, high = chance[row, grade], chance[row, grade + 1]
+        # How the likelihood of the given grade rises with the score, and with the thresholds around it.
+        pull = 1 - low - high
+        own = np.maximum(low - high, 1e-6)
+        push = np.zeros((len(batch), grade_count + 1))
+        push[row, grade] -= low * (1 - low) / own
+        push[row, grade + 1] += high * (1 - high) / own
         grad = np.bincount(index, pull[owner] * value, minlength=len(weights)) / len(batch) - penalty * weights
         seen += grad**2
         weights += rate * grad / np.sqrt(seen)
-        offset += rate * pull.mean()
+        thresholds = np.maximum.accumulate(thresholds + rate * push[:, 1:-1].mean(axis=0).clip(-1, 1))
     whole = np.zeros(1 << FEATURE_BITS, np.float32)
     whole[used] = weights * scale[used]
-    return whole, offset
-
-
-def untaught(grade_count: int) -> OrdinalModel:
-    """A model that finds every grade equally likely."""
-    return OrdinalModel(np.zeros((grade_count - 1, 1 << FEATURE_BITS), np.float32),
-                        np.log(np.arange(grade_count - 1, 0, -1)))
-
-
-def fit(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, grade_count: int,
-        steps: int = 3000, penalty: float = 2e-5, rate: float = 0.1, seed: int = 7) -> OrdinalModel:
-    """Fit each step on the texts that reached its grade; one that none reached stays untaught."""
-    model = untaught(grade_count)
-    for k in range(grade_count - 1):
-        reached = np.flatnonzero(grades >= k)
-        if len(reached):
-            model.weights[k], model.offsets[k] = _fit_step(
-                [rows[i] for i in reached], grades[reached] > k, steps, penalty, rate, seed)
-    return model
+    return OrdinalModel(whole, thresholds)
 
 
 def train(docs: DataFrame, grades: DataFrame, grade_count: int, fit_rows: int = FIT_ROWS) -> OrdinalModel:
@@ -137,7 +140,7 @@ def train(docs: DataFrame, grades: DataFrame, grade_count: int, fit_rows: int =
 
     At most ``fit_rows`` rated texts are used, chosen by the hash of their doc_id. Their
     features, not their texts, come to the driver. Rows with a null or unknown grade
-    don't count; without any rated text the model finds every grade equally likely.
+    don't count; without any rated text the model keeps every text that has words.
     """
     rated = (grades.where(F.col("grade").between(0, grade_count - 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.min("grade").cast("long").alias("grade"))
@@ -160,7 +163,7 @@ def train(docs: DataFrame, grades: DataFrame, grade_count: int, fit_rows: int =
     return fit(rows, table["grade"].to_numpy(), grade_count)
 
 
-def grade_texts(docs: DataFrame, model: OrdinalModel, wanted: int, chance: float = 0.5) -> DataFrame:
+def grade_texts(docs: DataFrame, model: OrdinalModel, wanted: int, chance: float = 0.7) -> DataFrame:
     """``docs`` with expected_grade, tail (chance of grade ``wanted`` or more) and keep (tail >= chance).
 
     A text without words, empty or null, has no evidence of quality: grade 0, tail 0,

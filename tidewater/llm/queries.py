@@ -27,11 +27,11 @@ LICENSES = [
     Template("cc-by", "cc by", exact=True),
     Template("gpl", "general public license", exact=True),
     Template("reserved", "all rights reserved", exact=True),
-    Template("apache-2.0", "licensed under the apache license version 2 0"),
+    Template("apache-2.0", "licensed under the apache license version 2 0", needs="version 2 0"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
-    Template("gpl-3.0", "licensed under the gnu general public license version 3"),
-    Template("mit", "released under the mit license"),
+    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", needs="by nc 4 0"),
+    Template("gpl-3.0", "licensed under the gnu general public license version 3", needs="license version 3"),
+    Template("mit", "released under the mit license", needs="mit license"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
 ]
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def own_columns(docs: DataFrame, added: tuple[str, ...], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` in the rows that ``work`` returns for it.
+
+    ``work`` may add columns of the names ``added``; columns of ``docs`` that are called so
+    wait under other names meanwhile and keep their values.
+    """
+    longest = max(map(len, docs.columns))
+    names = {x: x + "_" * longest if x.lower() in added else x for x in docs.columns}
+    return work(docs.withColumnsRenamed(names)).select(*[F.col(y).alias(x) for x, y in names.items()])
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """Connected groups of the undirected ``links`` (a, b): one row (id, component) per id.
 
