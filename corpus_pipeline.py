@@ -11,38 +11,51 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import chunk_reuse, language, mixing, shingle_join
 from tidewater.llm.queries import SOURCE_WEIGHTS, TOKENIZER, graded_with, table
-from tidewater.llm.shared import saved
+from tidewater.llm.shared import own_columns, saved
 from tidewater.llm.token_coder import tokenizer_path
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are likely to be clean, as the labelled ones teach."""
-    return graded_with(docs, table(spark, sf_dir, "labels")).where("keep").select(docs.columns)
+    """Keep the documents that are likely to be clean, as the labelled ones teach.
+
+    Without labels all documents with words stay. Null texts and texts without words go;
+    repeated rows are judged alike.
+    """
+    labels = table(spark, sf_dir, "labels")
+    return own_columns(docs, ("expected_grade", "tail", "keep"), lambda own: graded_with(own, labels).where("keep"))
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose language can be told with enough certainty.
 
-    Where no document names its language there is nothing to learn from, and all that have a letter stay.
+    Where no document with text names its language there is nothing to learn from, and all
+    that have a letter stay. Texts without a letter, null ones too, always go.
     """
-    if docs.where("lang is not null and text is not null and doc_id is not null").isEmpty():
+    model = language.train(docs)
+    if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    told = language.tell_languages(docs, language.train(docs))
-    return told.where("accepted").select(docs.columns)
+    return own_columns(docs, ("lang_pred", "score", "accepted"),
+                       lambda own: language.tell_languages(own, model).where("accepted"))
 
 
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of similar ones (five-word shingles, similarity 0.8 or more)."""
+    """Keep one document of each group of similar ones (five-word shingles, similarity 0.8 or more).
+
+    Repeated rows are copies of one another. Null texts and texts without words are in no group and stay.
+    """
     return shingle_join.keep_one(docs, words=5, percent=80)
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and drop documents so that sources reach their target weights."""
+    """Repeat and drop documents so that sources reach their target weights; those without words go."""
     return mixing.mix(docs, SOURCE_WEIGHTS)
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document: doc_id, source, n_tokens and ids (little-endian unsigned 32-bit)."""
+    """Token ids of each document: doc_id, source, n_tokens and ids (little-endian unsigned 32-bit).
+
+    Every row stays; null and empty texts have no ids.
+    """
     encoded = chunk_reuse.encode_texts(docs, tokenizer_path(TOKENIZER))
     return encoded.select("doc_id", "source", "n_tokens", "ids")
 
