@@ -106,7 +106,7 @@ def search_large(columns: np.ndarray, ids: np.ndarray, query: np.ndarray, own: i
         scores = query @ columns
     else:
         exact = query.astype(object) @ columns.astype(object)
-        scores = np.array([min(max(x, -2**63), 2**63 - 1) for x in exact], dtype=np.int64)
+        scores = np.array([min(max(x, 1 - 2**63), 2**63 - 1) for x in exact], dtype=np.int64)
     others = ids != own
     best.add(scores[others], ids[others])
 
