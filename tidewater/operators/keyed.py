@@ -9,6 +9,8 @@ one partial row per input split, not one shuffled row per value.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,19 +123,31 @@ def collect_by_key(df: DataFrame, k: str = "k", v: str = "v") -> DataFrame:
                              F.count(F.lit(1)).alias("n"))
 
 
-def sliding_sum_by_key(df: DataFrame, ts: str, k: str, v: str, length: str, slide: str
-                       ) -> DataFrame:
-    """Per key and sliding window ending on multiples of ``slide``: the sum of ``v``.
+def _fitting(total: Column, what: str) -> Column:
+    """A decimal total as BIGINT, raising where it doesn't fit."""
+    return _checked(total.try_cast("bigint"), total.isNotNull(), what)
 
-    Works on batch and streaming frames; a line counts in every window that
-    holds its time.
-    """
-    from tidewater.functions.time import sliding_end_aligned
 
-    return (df.groupBy(sliding_end_aligned(ts, length, slide).alias("w"), k)
-            .agg(F.sum(F.col(v).cast("long")).alias("total"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    k, "total"))
+def sliding_sum_by_key(df: DataFrame, ts: str, k: str, v: str, length: str, slide: str) -> DataFrame:
+    """Per key and sliding window ending on multiples of ``slide``: ``total`` of ``v`` and ``n`` non-null values.
+
+    Values are first added up in panes, the stretches of time that windows share, so each is
+    read and shuffled once however many windows hold it. Sums are exact in between; a total
+    beyond 64 bits raises an error. A streaming frame is summed window by window, as its
+    state needs one aggregation.
+    """
+    from tidewater.functions.time import interval_start, micros, sliding_end_aligned
+
+    w = sliding_end_aligned("pane", length, slide)
+    exact = F.sum(F.col(v).cast("decimal(20,0)"))
+    if df.isStreaming:
+        summed = df.withColumn("pane", F.col(ts)).groupBy(w.alias("w"), k).agg(exact.alias("total"), F.count(v).alias("n"))
+    else:
+        pane = math.gcd(micros(length), micros(slide))
+        panes = df.groupBy(interval_start(ts, pane / 1_000_000).alias("pane"), k).agg(exact.alias("part"), F.count(v).alias("m"))
+        summed = panes.groupBy(w.alias("w"), k).agg(F.sum("part").alias("total"), F.sum("m").alias("n"))
+    return summed.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), k,
+                         _fitting(F.col("total"), "sliding_sum_by_key").alias("total"), "n")
 
 
 def with_unit_weight(df: DataFrame, out: str = "n") -> DataFrame:

@@ -95,6 +95,31 @@ def resume_positions(log: DataFrame, offsets: DataFrame, marks: DataFrame,
          .otherwise(F.lit("stored")).alias("source"))
 
 
+def start_documents(log: DataFrame, offsets: DataFrame, marks: DataFrame, unstored: int = -2) -> DataFrame:
+    """Per group the text that opens its reader: ``(group_id, partitions, starting_offsets)``.
+
+    ``starting_offsets`` maps each topic of which the group stores a position to all
+    partitions that the log has of it. A partition starts at its stored position, raised to
+    the earliest retained offset, or at ``unstored`` without one (-2 for the earliest record,
+    -1 for the log's end). Stored positions of partitions that the log doesn't have are
+    left out, and so is a group that has no others.
+    """
+    present = log.select("topic", "partition").distinct()
+    stored = stored_offsets(offsets)
+    every = stored.select("group_id", "topic").distinct().join(present, "topic")
+    start = F.when(F.col("next_offset").isNull(), F.lit(unstored)).otherwise(F.greatest("next_offset", "earliest_offset"))
+    placed = (every.join(stored, OFFSET_KEY, "left").join(_marks(marks), ["topic", "partition"], "left")
+              .select(*OFFSET_KEY, F.format_string('"%d":%d', "partition", start.cast("long")).alias("entry")))
+    topics = placed.groupBy("group_id", "topic").agg(
+        F.array_sort(F.collect_list(F.struct("partition", "entry")))["entry"].alias("entries"))
+    name = F.expr("substring(to_json(array(topic)), 2, length(to_json(array(topic))) - 2)")  # quoted as JSON wants it
+    text = F.concat(name, F.lit(":{"), F.array_join("entries", ","), F.lit("}"))
+    whole = F.array_sort(F.collect_list(F.struct("topic", text.alias("text"))))["text"]
+    return topics.groupBy("group_id").agg(
+        F.sum(F.size("entries")).alias("partitions"),
+        F.concat(F.lit("{"), F.array_join(whole, ","), F.lit("}")).alias("starting_offsets"))
+
+
 def start_offsets(offsets: DataFrame, marks: DataFrame, group: str, topic: str,
                   on_expired: str = "clamp") -> DataFrame:
     """``(topic, partition, start_offset)`` for partitions with a usable stored position."""

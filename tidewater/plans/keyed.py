@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import keyed
 from tidewater.operators.lines import arrow_lines
-from tidewater.plans.tables import KEYED_PAIRS, table
+from tidewater.operators.folding import Fold, credit_fold, fold_batches
+from tidewater.plans.tables import KEYED_PAIRS, KEYED_STREAM, table
 
 
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +20,19 @@ def scan_collection(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
     return keyed.slice_by_position(pairs, "pair_id", n).select("pair_id", "slice_id", "k", "v")
 
 
+def keyed_state_fold(spark: SparkSession, folder: str, fold: Fold = credit_fold) -> DataFrame:
+    """Each key's state after folding in its values, one 2-second batch of arrivals after the other.
+
+    By default the state is a credit: the running total, forgotten once it falls below zero.
+    """
+    return fold_batches(table(spark, folder, KEYED_STREAM), "k", "v", "received_at", fold)
+
+
+def sliding_sum_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key and 6-second window ending on a multiple of 4 seconds: the sum and number of its values."""
+    return keyed.sliding_sum_by_key(table(spark, folder, KEYED_STREAM), "received_at", "k", "v", "6 seconds", "4 seconds")
+
+
 def project_scale(spark: SparkSession, folder: str, factor: int = 10) -> DataFrame:
     """Each value times ``factor`` (BIGINT, overflow is an error)."""
     return keyed.scale(_pairs(spark, folder), factor)

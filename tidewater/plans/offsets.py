@@ -32,6 +32,12 @@ def offset_clamp(spark: SparkSession, folder: str) -> DataFrame:
                                table(spark, folder, RETENTION_MARKS))
 
 
+def reader_start_positions(spark: SparkSession, folder: str, unstored: int = -2) -> DataFrame:
+    """For every consumer group the start positions with which its log reader opens after a restart."""
+    log, offsets, marks = _t(spark, folder)
+    return off.start_documents(log, offsets, marks, unstored)
+
+
 def resume_positions(spark: SparkSession, folder: str, group: str = UPSERT_GROUP,
                      topic: str = ORDERS_TOPIC) -> DataFrame:
     """Where a restarted reader of ``group`` begins in each partition of ``topic``."""

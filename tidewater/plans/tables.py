@@ -8,6 +8,7 @@ MESSAGE_LOG = "message_log"
 SOCKET_LINES = "socket_lines"
 TSV_LINES = "tsv_lines"
 KEYED_PAIRS = "keyed_pairs"
+KEYED_STREAM = "keyed_stream"
 ORDER_REGISTRY = "order_registry"
 CONSUMER_OFFSETS = "consumer_offsets"
 RETENTION_MARKS = "retention_marks"

@@ -84,6 +84,41 @@ def stream_kafka(spark: SparkSession, options: dict[str, str]) -> DataFrame:
     return spark.readStream.format("kafka").options(**options).load().select(*LOG_COLUMNS)
 
 
+def reader_options(bootstrap_servers: str, starting_offsets: str, **more) -> dict[str, str]:
+    """Options to read exactly the partitions that ``starting_offsets`` names, from the positions it gives.
+
+    ``more`` goes to :func:`kafka_options`.
+    """
+    assigned = {topic: sorted(map(int, parts)) for topic, parts in json.loads(starting_offsets).items()}
+    return kafka_options(bootstrap_servers, assign_json=json.dumps(assigned), starting_offsets=starting_offsets, **more)
+
+
+def group_start(starts: DataFrame, group: str) -> str:
+    """The start positions of ``group`` in ``starts`` (group_id, starting_offsets); ValueError if it has none."""
+    found = starts.where(F.col("group_id") == group).select("starting_offsets").first()
+    if found is None:
+        raise ValueError(f"group {group!r} has no stored position on a topic of the log")
+    return found[0]
+
+
+def open_group_reader(spark: SparkSession, bootstrap_servers: str, starts: DataFrame, group: str, **more) -> DataFrame:
+    """A streaming log frame that goes on where ``group`` stopped (needs the Kafka connector)."""
+    return stream_kafka(spark, reader_options(bootstrap_servers, group_start(starts, group), **more))
+
+
+def read_from_positions(log: DataFrame, starting_offsets: str) -> DataFrame:
+    """The same for a log frame of files, streaming or not: the named partitions from their positions.
+
+    The end of a growing log (-1) is unknown here and raises ValueError.
+    """
+    rows = [(topic, int(part), start) for topic, parts in json.loads(starting_offsets).items() for part, start in parts.items()]
+    if any(start == -1 for *_, start in rows):
+        raise ValueError("a log of files can't be read from its end")
+    starts = log.sparkSession.createDataFrame(rows, "topic string, partition int, start_offset bigint")
+    return (log.join(F.broadcast(starts), ["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
+            .select(*log.columns))
+
+
 def starting_offsets_json(positions: DataFrame, earliest: int = -2) -> str:
     """Render ``(topic, partition, start_offset)`` rows as a Kafka ``startingOffsets`` map.
 
