@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.decode import is_valid_utf8, utf8_text
-from tidewater.functions.fields import comma_fields, field, malformed_reason
+from tidewater.functions.fields import (REASON_MISSING_FIELD, REASON_NO_COMMA, REASON_NULL, comma_fields, field,
+                                        malformed_reason)
 
 
 def with_text(records: DataFrame) -> DataFrame:
@@ -57,6 +58,35 @@ def quarantine(records: DataFrame) -> DataFrame:
                     "value"))
 
 
+def malformed(records: DataFrame) -> DataFrame:
+    """Unparsable records with their id, ``reason`` and original bytes, for a quarantine table."""
+    t = with_text(records).withColumn("reason", malformed_reason("value_text"))
+    return t.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "value")
+
+
+def account(records: DataFrame) -> DataFrame:
+    """What became of the ``records`` read from each partition.
+
+    ``from_offset`` and ``until_offset`` (exclusive) bound them; ``n_null``, ``n_no_comma`` and
+    ``n_missing_field`` count those that can't be parsed, ``n_won`` those whose name stands for
+    its order id in the end, and ``n_superseded`` the other well-formed ones. These five
+    add up to ``n_read``.
+    """
+    t = with_text(records).withColumn("reason", malformed_reason("value_text"))
+    read = t.groupBy("partition").agg(
+        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"), F.count("*").alias("n_read"),
+        *[F.count_if(F.col("reason") == x).alias(f"n_{x}") for x in (REASON_NULL, REASON_NO_COMMA, REASON_MISSING_FIELD)],
+        F.count_if(F.col("reason").isNull()).alias("_fine"))
+    # One message of a partition and order id can win: that of the highest offset.
+    last = parse_orders(records).groupBy("orderid", "partition").agg(F.max_by("timestamp", "offset").alias("ts"))
+    won = (last.groupBy("orderid").agg(F.max(F.struct("ts", "partition"))["partition"].alias("partition"))
+           .groupBy("partition").agg(F.count("*").alias("_won")))
+    n_won = F.coalesce("_won", F.lit(0))
+    return read.join(won, "partition", "left").select(
+        "partition", "from_offset", "until_offset", "n_read", "n_null", "n_no_comma", "n_missing_field",
+        n_won.alias("n_won"), (F.col("_fine") - n_won).alias("n_superseded"))
+
+
 def latest_per_key(parsed: DataFrame, key: str = "orderid", name: str = "name") -> DataFrame:
     """The winning message per key: highest offset within a partition, then across
     partitions the latest timestamp, then the higher partition.

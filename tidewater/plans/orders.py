@@ -37,12 +37,21 @@ def quarantine_malformed_orders(spark: SparkSession, folder: str) -> DataFrame:
     return orders.quarantine(_orders(spark, folder))
 
 
-def order_winners(spark: SparkSession, folder: str, group: str = UPSERT_GROUP) -> DataFrame:
-    """The latest name per order id among what ``group`` reads from its clamped positions."""
+def _unread(spark: SparkSession, folder: str, group: str) -> DataFrame:
+    """The orders that ``group`` reads from its clamped positions."""
     log = table(spark, folder, MESSAGE_LOG).select("topic", "partition", "offset", "timestamp", "value")
-    read = off.stream_resume(log, table(spark, folder, CONSUMER_OFFSETS),
+    return off.stream_resume(log, table(spark, folder, CONSUMER_OFFSETS),
                              table(spark, folder, RETENTION_MARKS), group, ORDERS_TOPIC, clamp=True)
-    return orders.latest_per_key(orders.parse_orders(read))
+
+
+def order_winners(spark: SparkSession, folder: str, group: str = UPSERT_GROUP) -> DataFrame:
+    """The latest name per order id among what ``group`` reads from its clamped positions."""
+    return orders.latest_per_key(orders.parse_orders(_unread(spark, folder, group)))
+
+
+def ingest_orders_audited(spark: SparkSession, folder: str, group: str = UPSERT_GROUP) -> DataFrame:
+    """What becomes of every record that the ingest of ``group`` reads, counted per partition."""
+    return orders.account(_unread(spark, folder, group))
 
 
 def ingest_idempotent(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,9 @@ lands nothing twice. No data row passes through the driver; only the
 per-partition positions do (one row per log partition).
 
 The statements use quoted lower-case identifiers, as Spark's JDBC writer
-creates them, and standard ``MERGE``; Derby and most SQL engines accept both.
+creates them, and standard ``MERGE``, which Derby and most SQL engines accept.
+MySQL and MariaDB have none; they get ``INSERT ... ON DUPLICATE KEY UPDATE`` and
+column types of their own.
 The driver-side statements go through the session's JVM gateway, so these
 sinks need a classic session (not Spark Connect); :func:`connection` is the
 only place that touches it.
@@ -39,7 +41,7 @@ def q(name: str) -> str:
 def connection(spark: SparkSession, target: JdbcTarget, transactional: bool = True):
     """A JDBC connection opened in the driver's JVM; committed on success, else rolled back."""
     props = spark._jvm.java.util.Properties()
-    for k, v in target.properties.items():
+    for k, v in target.options.items():
         if k != "driver":
             props.setProperty(k, str(v))
     if "driver" in target.properties:
@@ -104,23 +106,50 @@ def table_exists(conn, table: str) -> bool:
     return False
 
 
+def is_mysql(conn) -> bool:
+    return conn.getMetaData().getDatabaseProductName().lower() in ("mysql", "mariadb")
+
+
+def mysql_type(kind: str, key: bool) -> str:
+    """A column type of MySQL for a standard one.
+
+    Text compares byte by byte there, trailing spaces included, as a key has to; a
+    key may have 768 characters at most.
+    """
+    text = re.fullmatch(r"VARCHAR\((\d+)\)", kind.upper())
+    if text:
+        exact = "CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin"
+        return f"VARCHAR({min(int(text[1]), 768)}) {exact}" if key else f"LONGTEXT {exact}"
+    return {"TIMESTAMP": "DATETIME(6)"}.get(kind.upper(), kind)
+
+
+def create_table_sql(table: str, columns: dict[str, str], key: list[str] | None, mysql: bool) -> str:
+    """``CREATE TABLE`` with an optional primary key."""
+    types = {c: mysql_type(t, c in (key or [])) if mysql else t for c, t in columns.items()}
+    cols = ", ".join(f"{q(c)} {t}" + (" NOT NULL" if key and c in key else "") for c, t in types.items())
+    pk = f", PRIMARY KEY ({', '.join(q(k) for k in key)})" if key else ""
+    return f"CREATE TABLE {q(table)} ({cols}{pk})"
+
+
 def create_table(conn, table: str, columns: dict[str, str], key: list[str] | None = None,
                  text_key_constraint: bool = False) -> None:
     """Create ``table`` if it does not exist, with an optional primary key.
 
     A key with a text column gets no constraint unless asked for: under PAD
     SPACE comparison ``'x'`` and ``'x '`` would collide, and the ``MERGE``
-    of :func:`upsert` keeps such keys unique by itself.
+    of :func:`upsert` keeps such keys unique by itself; it gets an index instead, by
+    which the ``MERGE`` finds its rows. MySQL compares keys exactly, and its upsert needs the constraint.
     """
     if table_exists(conn, table):
         return
-    if key and not text_key_constraint and any(
+    mysql, searched = is_mysql(conn), None
+    if key and not mysql and not text_key_constraint and any(
             columns[k].upper().startswith("VARCHAR") for k in key):
-        key = None
-    cols = ", ".join(f"{q(c)} {t}" + (" NOT NULL" if key and c in key else "")
-                     for c, t in columns.items())
-    pk = f", PRIMARY KEY ({', '.join(q(k) for k in key)})" if key else ""
-    conn.createStatement().execute(f"CREATE TABLE {q(table)} ({cols}{pk})")
+        key, searched = None, key
+    conn.createStatement().execute(create_table_sql(table, columns, key, mysql))
+    if searched:
+        conn.createStatement().execute(
+            f"CREATE INDEX {q(table + '_key')} ON {q(table)} ({', '.join(q(k) for k in searched)})")
 
 
 # Default cap on concurrent writer connections, and rows per insert batch.
@@ -137,7 +166,7 @@ def stage(df: DataFrame, target: JdbcTarget, prefix: str = "stage",
     """
     name = f"{prefix}_{uuid.uuid4().hex[:16]}"
     props = {"numPartitions": str(max_writers), "batchsize": str(INSERT_BATCH),
-             **target.properties}
+             **target.options}
     try:
         df.write.jdbc(target.url, q(name), mode="errorifexists", properties=props)
     except Exception:
@@ -164,9 +193,18 @@ def check_lengths(conn, staging: str, columns: dict[str, str]) -> None:
                 raise ValueError(f"{rows.getLong(1)} values of {name} are longer than {kind}")
 
 
-def _distinct_select(staging: str, columns: dict[str, str]) -> str:
-    cols = ", ".join(f"CAST(s.{q(c)} AS {t})" for c, t in columns.items())
-    return f"SELECT DISTINCT {cols} FROM {q(staging)} s"
+def distinct_sql(staging: str, columns: dict[str, str], mysql: bool = False) -> str:
+    """Each staged row once, where texts count as equal only if all of their characters are.
+
+    Databases may take texts for equal that differ in trailing spaces or in case, so lengths,
+    or on MySQL the bytes, are compared as well.
+    """
+    texts = [c for c, t in columns.items() if t.upper().startswith("VARCHAR")]
+    cols = [f"s.{q(c)} AS {q(c)}" if mysql else f"CAST(s.{q(c)} AS {t}) AS {q(c)}" for c, t in columns.items()]
+    exact = [(f"CAST(s.{q(c)} AS BINARY)" if mysql else f"LENGTH(s.{q(c)})") + f" AS {q(f'exact_{i}')}"
+             for i, c in enumerate(texts)]
+    return (f"SELECT {', '.join(f'd.{q(c)}' for c in columns)} FROM "
+            f"(SELECT DISTINCT {', '.join(cols + exact)} FROM {q(staging)} s) d")
 
 
 def dedupe_staged(conn, staging: str, columns: dict[str, str]) -> str:
@@ -182,18 +220,27 @@ def dedupe_staged(conn, staging: str, columns: dict[str, str]) -> str:
     name = f"{staging}_d"
     create_table(conn, name, columns)
     cols = ", ".join(q(c) for c in columns)
-    execute(conn, f"INSERT INTO {q(name)} ({cols}) {_distinct_select(staging, columns)}")
+    execute(conn, f"INSERT INTO {q(name)} ({cols}) {distinct_sql(staging, columns, is_mysql(conn))}")
     return name
 
 
 def merge_sql(table: str, source: str, keys: list[str], columns: dict[str, str],
-              add: list[str] | None = None) -> str:
-    """``MERGE`` of the typed, de-duplicated ``source`` into ``table`` on ``keys``.
+              add: list[str] | None = None, newer: str | None = None, mysql: bool = False) -> str:
+    """The upsert of the typed, de-duplicated ``source`` into ``table`` on ``keys``.
 
     Columns in ``add`` are summed with the existing value; the others are
-    overwritten.
+    overwritten, with ``newer`` only where that column grows.
     """
     add = add or []
+    if mysql:
+        names, own = ", ".join(q(c) for c in columns), {c: f"{q(table)}.{q(c)}" for c in columns}
+        # Assignments take effect from left to right, so the compared column comes last.
+        rest = sorted((c for c in columns if c not in keys), key=lambda c: c == newer)
+        new = {c: f"{own[c]} + VALUES({q(c)})" if c in add else f"VALUES({q(c)})" for c in rest}
+        if newer:
+            new = {c: f"IF(VALUES({q(newer)}) > {own[newer]}, {v}, {own[c]})" for c, v in new.items()}
+        return (f"INSERT INTO {q(table)} ({names}) SELECT {names} FROM {q(source)} "
+                f"ON DUPLICATE KEY UPDATE {', '.join(f'{own[c]} = {v}' for c, v in new.items())}")
     conds = []
     for k in keys:
         conds.append(f"t.{q(k)} = s.{q(k)}")
@@ -208,7 +255,7 @@ def merge_sql(table: str, source: str, keys: list[str], columns: dict[str, str],
     ins_cols = ", ".join(q(c) for c in columns)
     ins_vals = ", ".join(f"s.{q(c)}" for c in columns)
     return (f"MERGE INTO {q(table)} t USING {q(source)} s ON {on} "
-            f"WHEN MATCHED THEN UPDATE SET {sets} "
+            f"WHEN MATCHED {f'AND s.{q(newer)} > t.{q(newer)} ' if newer else ''}THEN UPDATE SET {sets} "
             f"WHEN NOT MATCHED THEN INSERT ({ins_cols}) VALUES ({ins_vals})")
 
 
@@ -216,7 +263,7 @@ def merge_staged(conn, table: str, staging: str, keys: list[str], columns: dict[
                  add: list[str] | None = None) -> int:
     """De-duplicate ``staging`` and ``MERGE`` it into ``table`` inside ``conn``'s transaction."""
     source = dedupe_staged(conn, staging, columns)
-    n = execute(conn, merge_sql(table, source, keys, columns, add))
+    n = execute(conn, merge_sql(table, source, keys, columns, add, mysql=is_mysql(conn)))
     drop_table(conn, source)
     return n
 
@@ -245,7 +292,7 @@ def insert_select(conn, table: str, staging: str, columns: dict[str, str]) -> in
     """Append the staged rows, each once, to ``table``."""
     cols = ", ".join(q(c) for c in columns)
     check_lengths(conn, staging, columns)
-    return execute(conn, f"INSERT INTO {q(table)} ({cols}) {_distinct_select(staging, columns)}")
+    return execute(conn, f"INSERT INTO {q(table)} ({cols}) {distinct_sql(staging, columns, is_mysql(conn))}")
 
 
 class PositionConflict(RuntimeError):
@@ -273,7 +320,7 @@ class OffsetStore:
 
     def frame(self) -> DataFrame:
         return self.spark.read.jdbc(self.target.url, q(self.table),
-                                    properties=dict(self.target.properties))
+                                    properties=self.target.options)
 
     def advance(self, conn, group: str, topic: str, before: dict[int, int],
                 after: dict[int, int]) -> None:

@@ -14,6 +14,16 @@ class JdbcTarget:
     url: str
     properties: dict = field(default_factory=dict)
 
+    @property
+    def mysql(self) -> bool:
+        return self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+
+    @property
+    def options(self) -> dict:
+        """The properties with which every connection opens; MySQL is told to read quoted names as others do."""
+        own = {"sessionVariables": "sql_mode='ANSI_QUOTES,STRICT_ALL_TABLES'"} if self.mysql else {}
+        return own | self.properties
+
 
 def read_table(spark: SparkSession, target: JdbcTarget, table: str,
                columns: list[str] | None = None, partition_column: str | None = None,
@@ -25,7 +35,7 @@ def read_table(spark: SparkSession, target: JdbcTarget, table: str,
     table is read by ``partitions`` tasks in parallel, each over one stride of
     the column; rows outside the bounds still land in the first or last stride.
     """
-    props = dict(target.properties)
+    props = target.options
     if partition_column is not None:
         df = spark.read.jdbc(target.url, table, column=partition_column, lowerBound=lower,
                              upperBound=upper, numPartitions=partitions or 1, properties=props)

@@ -29,6 +29,7 @@ from tidewater.functions.split import split_space
 from tidewater.functions.time import interval_start
 from tidewater.operators import orders, words
 from tidewater.sinks import jdbc
+from tidewater.sinks.tables import append_new_records
 from tidewater.sinks.text import print_preview
 from tidewater.sources.jdbc import JdbcTarget
 
@@ -157,6 +158,45 @@ def _same_id(a: str, b: str) -> str:
     return f"{a}.{q('orderid')} = {b}.{q('orderid')} AND LENGTH({a}.{q('orderid')}) = LENGTH({b}.{q('orderid')})"
 
 
+def _apply_winners(conn, table: str, staging: str) -> None:
+    """Upsert the staged winners per partition, and the name of every order id among them."""
+    by_part, q, mysql = f"{table}_by_partition", jdbc.q, jdbc.is_mysql(conn)
+    src = jdbc.dedupe_staged(conn, staging, PARTITION_WINNER_COLUMNS)
+    jdbc.execute(conn, jdbc.merge_sql(by_part, src, ["orderid", "partition"], PARTITION_WINNER_COLUMNS,
+                                      newer="offset", mysql=mysql))
+    names = f"{staging}_n"
+    jdbc.create_table(conn, names, REGISTRY_COLUMNS)
+    jdbc.execute(conn, f"INSERT INTO {q(names)} ({q('orderid')}, {q('name')}) "
+                       f"SELECT w.{q('orderid')}, w.{q('name')} FROM {q(by_part)} w "
+                       f"WHERE EXISTS (SELECT 1 FROM {q(src)} s WHERE {_same_id('s', 'w')}) "
+                       f"AND NOT EXISTS (SELECT 1 FROM {q(by_part)} v WHERE {_same_id('v', 'w')} "
+                       f"AND (v.{q('ts')} > w.{q('ts')} OR (v.{q('ts')} = w.{q('ts')} "
+                       f"AND v.{q('partition')} > w.{q('partition')})))")
+    jdbc.execute(conn, jdbc.merge_sql(table, names, ["orderid"], REGISTRY_COLUMNS, mysql=mysql))
+    jdbc.drop_table(conn, names)
+    jdbc.drop_table(conn, src)
+
+
+def _create_registry(spark, target: JdbcTarget, table: str) -> None:
+    with jdbc.connection(spark, target) as c:
+        jdbc.create_table(c, table, REGISTRY_COLUMNS, ["orderid"])
+        jdbc.create_table(c, f"{table}_by_partition", PARTITION_WINNER_COLUMNS, ["orderid", "partition"])
+
+
+def _upsert_orders(recs: DataFrame, target: JdbcTarget, table: str) -> None:
+    """Bring the winning names of ``recs`` into the registry; doing it again changes nothing."""
+    per_part = (orders.parse_orders(recs).groupBy("orderid", "partition")
+                .agg(F.max_by(F.struct("offset", F.col("timestamp").alias("ts"), "name"), F.col("offset")).alias("w"))
+                .select("orderid", "partition", "w.offset", "w.ts", "w.name"))
+    staging = jdbc.stage(per_part, target)
+    try:
+        with jdbc.connection(recs.sparkSession, target) as conn:
+            _apply_winners(conn, table, staging)
+    finally:
+        with jdbc.connection(recs.sparkSession, target, transactional=False) as c:
+            jdbc.drop_table(c, staging)
+
+
 def ingest_idempotent(stream: DataFrame, job: LogBatchJob, target: JdbcTarget, table: str,
                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert the winning name per order id, then store the positions.
@@ -170,49 +210,51 @@ def ingest_idempotent(stream: DataFrame, job: LogBatchJob, target: JdbcTarget, t
     upsert is idempotent, so a crash between it and the position commit only
     replays writes that leave the tables as they are.
     """
-    spark = stream.sparkSession
-    by_part = f"{table}_by_partition"
-    q = jdbc.q
+    _create_registry(stream.sparkSession, target, table)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        def write(recs, stored, ends):
+            _upsert_orders(recs, target, table)
+            job.commit(stored, ends, batch_id)
+        job.run(batch, batch_id, write)
+
+    return _start(stream, checkpoint, each, trigger)
+
+
+AUDIT_COLUMNS = {"partition": "INTEGER", "from_offset": "BIGINT", "until_offset": "BIGINT", "n_read": "BIGINT",
+                 "n_null": "BIGINT", "n_no_comma": "BIGINT", "n_missing_field": "BIGINT", "n_won": "BIGINT",
+                 "n_superseded": "BIGINT"}
+
+
+def ingest_orders_audited(stream: DataFrame, job: LogBatchJob, target: JdbcTarget, table: str, quarantine: str,
+                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """The idempotent ingest without silent losses: what can't be parsed is kept, and every record is counted.
+
+    Per batch the malformed records go to the Parquet table at ``quarantine`` (topic,
+    partition, offset, reason, value: the original bytes), the winning names to the
+    registry ``table``, and the counts of each partition to ``{table}_audit``, together with
+    the positions. Each write can be repeated without a trace, so a crash between any two
+    of them changes nothing after the replay.
+    """
+    spark, audit = stream.sparkSession, f"{table}_audit"
+    _create_registry(spark, target, table)
     with jdbc.connection(spark, target) as c:
-        jdbc.create_table(c, table, REGISTRY_COLUMNS, ["orderid"])
-        jdbc.create_table(c, by_part, PARTITION_WINNER_COLUMNS, ["orderid", "partition"])
-
-    def apply(conn, staging: str) -> None:
-        src = jdbc.dedupe_staged(conn, staging, PARTITION_WINNER_COLUMNS)
-        upd = ", ".join(f"{q(c)} = s.{q(c)}" for c in ("offset", "ts", "name"))
-        cols = ", ".join(q(c) for c in PARTITION_WINNER_COLUMNS)
-        vals = ", ".join(f"s.{q(c)}" for c in PARTITION_WINNER_COLUMNS)
-        jdbc.execute(conn, f"MERGE INTO {q(by_part)} t USING {q(src)} s "
-                           f"ON {_same_id('t', 's')} AND t.{q('partition')} = s.{q('partition')} "
-                           f"WHEN MATCHED AND s.{q('offset')} > t.{q('offset')} THEN UPDATE SET {upd} "
-                           f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
-        names = f"{staging}_n"
-        jdbc.create_table(conn, names, REGISTRY_COLUMNS)
-        jdbc.execute(conn, f"INSERT INTO {q(names)} ({q('orderid')}, {q('name')}) "
-                           f"SELECT w.{q('orderid')}, w.{q('name')} FROM {q(by_part)} w "
-                           f"WHERE EXISTS (SELECT 1 FROM {q(src)} s WHERE {_same_id('s', 'w')}) "
-                           f"AND NOT EXISTS (SELECT 1 FROM {q(by_part)} v WHERE {_same_id('v', 'w')} "
-                           f"AND (v.{q('ts')} > w.{q('ts')} OR (v.{q('ts')} = w.{q('ts')} "
-                           f"AND v.{q('partition')} > w.{q('partition')})))")
-        jdbc.execute(conn, jdbc.merge_sql(table, names, ["orderid"], REGISTRY_COLUMNS))
-        jdbc.drop_table(conn, names)
-        jdbc.drop_table(conn, src)
+        jdbc.create_table(c, audit, AUDIT_COLUMNS, ["partition", "from_offset"])
 
     def each(batch: DataFrame, batch_id: int) -> None:
         def write(recs, stored, ends):
-            parsed = orders.parse_orders(recs)
-            per_part = (parsed.groupBy("orderid", "partition")
-                        .agg(F.max_by(F.struct("offset", F.col("timestamp").alias("ts"), "name"),
-                                      F.col("offset")).alias("w"))
-                        .select("orderid", "partition", "w.offset", "w.ts", "w.name"))
-            staging = jdbc.stage(per_part, target)
+            append_new_records(orders.malformed(recs), quarantine)
+            _upsert_orders(recs, target, table)
+            staging = jdbc.stage(orders.account(recs).select(*AUDIT_COLUMNS), target)
             try:
-                with jdbc.connection(spark, target) as conn:
-                    apply(conn, staging)
+                def tx(conn):
+                    jdbc.merge_staged(conn, audit, staging, ["partition", "from_offset"], AUDIT_COLUMNS)
+                    if job.before_commit is not None:
+                        job.before_commit(batch_id)
+                job.commit(stored, ends, batch_id, tx)
             finally:
                 with jdbc.connection(spark, target, transactional=False) as c:
                     jdbc.drop_table(c, staging)
-            job.commit(stored, ends, batch_id)
         job.run(batch, batch_id, write)
 
     return _start(stream, checkpoint, each, trigger)
@@ -275,6 +317,8 @@ def consumer_group_word_count(stream: DataFrame, job: LogBatchJob, target: JdbcT
                 def tx(conn):
                     jdbc.merge_staged(conn, table, staging, ["batch_start", "word"],
                                       WORD_COLUMNS, add=["n"])
+                    if job.before_commit is not None:
+                        job.before_commit(batch_id)
                 job.commit(stored, ends, batch_id, tx)
             finally:
                 with jdbc.connection(spark, target, transactional=False) as c:
