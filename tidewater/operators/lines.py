@@ -39,6 +39,30 @@ def group_tsv(lines: DataFrame, text: str = "value") -> DataFrame:
     return collect_by_key(composite_key(lines, text), "key", "value")
 
 
+def station_amounts(lines: DataFrame, text: str = "value") -> DataFrame:
+    """Adds station, hour and amount from the first three tab-separated fields, all null where a line is unreadable.
+
+    Spaces and carriage returns around a field don't count. A line needs a station, a time
+    from 00:00 to 23:59 and an amount of digits with at most two decimals, such as -3.50.
+    """
+    part = lambda i: F.btrim(F.get(F.split(F.col(text), "\t", -1), i), F.lit(" \r"))
+    fine = F.coalesce((part(0) != "") & part(1).rlike(r"\A([01][0-9]|2[0-3]):[0-5][0-9]\z")
+                      & part(2).rlike(r"\A-?[0-9]+(\.[0-9]{1,2})?\z"), F.lit(False))
+    return lines.select("*", F.when(fine, part(0)).alias("station"), F.when(fine, F.left(part(1), F.lit(2)).cast("int")).alias("hour"),
+                        F.when(fine, part(2).cast("decimal(38,2)")).alias("amount"))
+
+
+def station_totals(lines: DataFrame, text: str = "value") -> DataFrame:
+    """``(station, hour, total, n)`` over the readable lines."""
+    return (station_amounts(lines, text).where("station is not null").groupBy("station", "hour")
+            .agg(F.sum("amount").cast("decimal(38,2)").alias("total"), F.count("*").alias("n")))
+
+
+def unreadable_amounts(lines: DataFrame, text: str = "value") -> DataFrame:
+    """The lines that the totals leave out."""
+    return station_amounts(lines, text).where("station is null").select(text)
+
+
 def list_lines(grouped: DataFrame) -> DataFrame:
     """``key:List(v1, v2, ...)`` text lines."""
     return grouped.select(F.concat(F.col("key"), F.lit(":List("),

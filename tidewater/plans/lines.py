@@ -28,6 +28,16 @@ def group_tsv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.list_lines(lines.group_tsv(table(spark, folder, TSV_LINES)))
 
 
+def station_hour_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum and number of the amounts of each station and hour of day."""
+    return lines.station_totals(table(spark, folder, TSV_LINES))
+
+
+def unreadable_station_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that the hourly totals leave out, to be mended and read again."""
+    return lines.unreadable_amounts(table(spark, folder, TSV_LINES))
+
+
 TSV_FIELDS = r"""
 WITH f AS (SELECT CASE WHEN value = '' THEN ['']
                        WHEN regexp_replace(value, '\t+$', '') = '' THEN []

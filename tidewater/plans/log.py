@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.operators import histories
 from tidewater.operators import log_profile as lp
 from tidewater.plans.tables import MESSAGE_LOG, table
-from tidewater.sources.log import LOG_COLUMNS, decode_records, distinct_records
+from tidewater.sources.log import LOG_COLUMNS, decode_records, distinct_records, topic_records
 
 
 def _log(spark, folder):
@@ -18,6 +19,17 @@ def land_topic_raw(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_records(_log(spark, folder)).select(*LOG_COLUMNS)
 
 
+def compact_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyed topic as a table: the latest record of each message key that isn't deleted."""
+    return histories.latest_records(_log(spark, folder).select("topic", "partition", "offset", "key", "value", "timestamp"))
+
+
+def source_sessions(spark: SparkSession, folder: str, gap: str = "60 seconds") -> DataFrame:
+    """When each producer of the words topic was active, by silences of ``gap`` or more."""
+    keyed = topic_records(_log(spark, folder), "words").where("key is not null")
+    return histories.sessions(distinct_records(keyed.select("topic", "partition", "offset", "key", "timestamp")), gap=gap)
+
+
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each record's key and value as repaired UTF-8 text."""
     return decode_records(distinct_records(_log(spark, folder)))

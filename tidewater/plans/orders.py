@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.operators import histories
 from tidewater.operators import offsets as off
 from tidewater.operators import orders
 from tidewater.plans.tables import (CONSUMER_OFFSETS, MESSAGE_LOG, ORDER_REGISTRY,
@@ -54,6 +55,21 @@ def ingest_orders_audited(spark: SparkSession, folder: str, group: str = UPSERT_
     return orders.account(_unread(spark, folder, group))
 
 
+def _records(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    log = topic_records(table(spark, folder, MESSAGE_LOG), topic)
+    return distinct_records(log.select("topic", "partition", "offset", "timestamp", "value"))
+
+
+def order_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name that an order has had, with the time from and until which it held."""
+    return histories.versions(orders.parse_orders(_records(spark, folder, ORDERS_TOPIC)))
+
+
+def ledger_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger ids booked by more than one record, as producer retries cause."""
+    return histories.double_bookings(orders.parse_orders(_records(spark, folder, LEDGER_TOPIC), key="id"))
+
+
 def ingest_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     """The order registry after upserting the winning name of every order id read."""
     registry = table(spark, folder, ORDER_REGISTRY).select("orderid", "name")
