@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.words import ALNUM, grams, slices, text_bytes, word_hashes
 
 RUN_WORDS = 2
+#: Runs of a template, each of which has a bit in a whole number.
+MOST_RUNS = 63
 #: Words by which the parts of a changed notice may be shifted or lie apart.
 SLACK = 4
 #: Share of a notice's runs that must be found.
@@ -49,12 +51,14 @@ def _positions(spark: SparkSession, templates: list[Template]) -> DataFrame:
     rows = []
     for number, x in enumerate(templates):
         runs, needed = _word_runs(x.text), _word_runs(x.needs)
+        if len(runs) > MOST_RUNS:
+            raise ValueError(f"a template has at most {MOST_RUNS + RUN_WORDS - 1} words: {x!r}")
         if not runs or (x.needs and not needed) or not set(needed) <= set(runs):
             raise ValueError(f"a template needs {RUN_WORDS} words, and so does what must be found of it: {x!r}")
-        rows += [(run, number, place, len(runs), x.label, x.exact, [runs.index(y) for y in needed])
+        rows += [(run, number, place, len(runs), x.label, x.exact, sum(1 << runs.index(y) for y in set(needed)))
                  for place, run in enumerate(runs)]
     return spark.createDataFrame(rows, "run long, template int, template_place int, runs int, label string, exact boolean, "
-                                       "needed array<int>")
+                                       "needed long")
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +85,7 @@ def find_spans(docs: DataFrame, templates: list[Template]) -> DataFrame:
     votes = (runs.join(F.broadcast(_positions(docs.sparkSession, templates)), "run", "left")
              .groupBy("row", "doc_id", "n_words", "template", "runs", "label", "exact", "needed",
                       (F.col("place") - F.col("template_place")).alias("diagonal"))
-             .agg(F.collect_set("template_place").alias("votes"), F.min("place").alias("first_word"),
+             .agg(F.bit_or(F.expr("shiftleft(1L, template_place)")).alias("votes"), F.min("place").alias("first_word"),
                   (F.max("place") + RUN_WORDS - 1).alias("last_word")))
     order = Window.partitionBy("row", "template").orderBy("first_word", "diagonal")
     apart = ((F.col("first_word") - F.lag("last_word").over(order) > SLACK)
@@ -89,11 +93,12 @@ def find_spans(docs: DataFrame, templates: list[Template]) -> DataFrame:
     merged = (votes.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
               .withColumn("span", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
               .groupBy("row", "doc_id", "n_words", "template", "runs", "label", "exact", "needed", "span")
-              .agg(F.array_distinct(F.flatten(F.collect_list("votes"))).alias("found"), F.min("first_word").alias("first_word"),
+              .agg(F.bit_or("votes").alias("found"), F.min("first_word").alias("first_word"),
                    F.max("last_word").alias("last_word")))
-    cover = F.size("found") / F.col("runs")  # a place of the template counts once, however often its words stand there
+    # One bit per place of the template: a place counts once, however often its words stand there.
+    cover = F.bit_count("found") / F.col("runs")
     enough = F.when(F.col("exact"), cover == 1).otherwise(
-        (cover >= COVER) & (F.size(F.array_except("needed", "found")) == 0))
+        (cover >= COVER) & (F.col("needed").bitwiseAND(F.col("found")) == F.col("needed")))
     return merged.select("row", "doc_id", "n_words", F.when(enough, F.col("label")).alias("label"), "exact",
                          "first_word", "last_word", F.when(enough, cover).alias("cover"))
 
