@@ -217,3 +217,62 @@ def test_top_words_per_window_stream(spark, data_root, scratch):
                                   lambda df, i: seen.extend(df.collect()), watermark="1 day",
                                   trigger={"availableNow": True}))
     assert_same(plain_rows(tuple(r) for r in seen), rows_of(plans.top_words_per_window(spark, folder)))
+
+
+def test_a_snapshot_for_each_interval_of_a_trigger(spark, scratch):
+    src, out = f"{scratch}/in", {}
+
+    def keep(df, batch_id):
+        rows = df.collect()
+        out.update({start: {r.word: r.n for r in rows if r.batch_start == start} for start in {r.batch_start for r in rows}})
+
+    def run():
+        drain(sw.running_snapshots(stream_lines_files(spark, src, LINE_DDL), f"{scratch}/ckpt", keep,
+                                   trigger={"availableNow": True}))
+        return {int(start.timestamp()): own for start, own in out.items()}
+
+    write_batches(src, [E4[0] + E4[1]], LINE_SCHEMA)
+    assert run() == {0: {"a": 1, "b": 1}, 2: {"a": 2, "b": 1}}
+    # After a restart the last interval goes on, and a line from before it counts there.
+    more = [{"seq": 9, "received_at": at(3.5), "value": "d"}, {"seq": 10, "received_at": at(0), "value": "d"},
+            {"seq": 11, "received_at": at(9), "value": " "}]
+    write_batches(src, [more, E4[3]], LINE_SCHEMA, start=1)
+    now = {"a": 2, "b": 1, "d": 2}
+    assert run() == {0: {"a": 1, "b": 1}, 2: now, 8: {**now, "c": 1}}
+
+
+def test_late_lines_correct_their_window(spark, scratch):
+    src, seen = f"{scratch}/in", []
+
+    def run():
+        seen.clear()
+        drain(sw.top_words_per_window(stream_lines_files(spark, src, LINE_DDL), f"{scratch}/ckpt",
+                                      lambda df, i: seen.extend(df.collect()), watermark="0 seconds", length="4 seconds",
+                                      k=2, trigger={"availableNow": True}))
+        return sorted((int(r.window_start.timestamp()), r["rank"], r.word, r.n) for r in seen)
+
+    line = lambda second, value: {"seq": 0, "received_at": at(second), "value": value}
+    write_batches(src, [[line(1, "a a b")], [line(5, "c")], [line(20000, "d")]], LINE_SCHEMA)
+    assert run() == [(0, 1, "a", 2), (0, 2, "b", 1), (4, 1, "c", 1)]
+    write_batches(src, [[line(2, "b b")]], LINE_SCHEMA, start=3)
+    assert run() == [(0, 1, "b", 3), (0, 2, "a", 2)]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+def test_reports_of_rising_words_end_up_as_the_batch_query_has_them(spark, data_root, scratch, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    t = pq.read_table(f"{folder}/message_log.parquet")
+    rows = t.to_pylist()
+    # A made-up record far past the end ends all real intervals.
+    last = dict(rows[-1], topic="words", partition=99, offset=0, value=b"end", timestamp=rows[-1]["timestamp"] + dt.timedelta(days=1))
+    src, reports = f"{scratch}/log", {}
+
+    def keep(df, batch_id):
+        found = df.collect()
+        reports.update({start: [tuple(r) for r in found if r[0] == start and r[1]] for start in {r[0] for r in found}})
+
+    batches = split_evenly(rows, 4) + [[last]]
+    for first, part in ((0, batches[:2]), (2, batches[2:])):
+        write_batches(src, part, t.schema, start=first)
+        drain(sw.trending_words(stream_log_files(spark, src, 1), f"{scratch}/ckpt", keep, trigger={"availableNow": True}))
+    assert_same(plain_rows(r for own in reports.values() for r in own), rows_of(plans.trending_words(spark, folder)))

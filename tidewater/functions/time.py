@@ -18,7 +18,7 @@ def seconds(duration: str | int | float) -> float:
         return float(duration)
     num, unit = duration.strip().split()
     scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600,
-             "hours": 3600, "millisecond": 0.001, "milliseconds": 0.001}[unit.lower()]
+             "hours": 3600, "day": 86400, "days": 86400, "millisecond": 0.001, "milliseconds": 0.001}[unit.lower()]
     return float(num) * scale
 
 

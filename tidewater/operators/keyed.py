@@ -45,14 +45,14 @@ def slice_by_position(df: DataFrame, order_col: str, n: int = 2,
 
     Slice s holds positions ``[floor(s*L/n), floor((s+1)*L/n))``, so position p
     falls in slice ``floor(((p+1)*n - 1) / L)``. Positions come from a blocked
-    prefix count, so no single task sees every row.
+    prefix count, so no single task sees every row, however sparse the values are.
     """
     from tidewater.operators.ordered import positions
 
     if n < 1:
         raise ValueError("n must be at least 1")
     total = df.select(F.count(F.lit(1))).scalar()
-    pos = positions(df, order_col, [], block_size)
+    pos = positions(df, order_col, [], block_size, levels=3)
     return pos.withColumn(
         "slice_id",
         F.call_function("div", (F.col("pos") + 1) * F.lit(n) - 1, total).cast("int")).drop("pos")

@@ -21,6 +21,8 @@ A partition without a usable position is read from its first retained record
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -194,6 +196,35 @@ def commit_after_read(log: DataFrame, offsets: DataFrame, group: str, topic: str
     return apply_commit(offsets, consumed_positions(read, group))
 
 
+def rewind(log: DataFrame, offsets: DataFrame, marks: DataFrame, group: str, moment: datetime) -> DataFrame:
+    """Positions from which ``group`` reads everything since ``moment`` again.
+
+    ``(topic, partition, old_offset, new_offset, n_again)`` for each stored position of the
+    group. The new one is that of the first record at or after ``moment``, never beyond the
+    old one, unless retention has moved past it; ``n_again`` counts the records between.
+    Store them with :func:`rewound_table`.
+    """
+    stored = (stored_offsets(offsets).where(F.col("group_id") == group)
+              .select("topic", "partition", F.col("next_offset").alias("old_offset")))
+    read = log.select("topic", "partition", "offset", "timestamp")
+    found = (read.where(F.col("timestamp") >= F.lit(moment)).join(broadcast_if_small(stored), ["topic", "partition"])
+             .groupBy("topic", "partition").agg(F.min("offset").alias("found")))
+    placed = (stored.join(found, ["topic", "partition"], "left").join(_marks(marks), ["topic", "partition"], "left")
+              .select("topic", "partition", "old_offset",
+                      F.greatest(F.least("old_offset", "found"), "earliest_offset").alias("new_offset")))
+    again = (read.join(broadcast_if_small(placed), ["topic", "partition"])
+             .where((F.col("offset") >= F.col("new_offset")) & (F.col("offset") < F.col("old_offset")))
+             .select("topic", "partition", "offset").distinct()
+             .groupBy("topic", "partition").agg(F.count("*").alias("n_again")))
+    return placed.join(again, ["topic", "partition"], "left").withColumn("n_again", F.coalesce("n_again", F.lit(0)))
+
+
+def rewound_table(offsets: DataFrame, rewound: DataFrame, group: str) -> DataFrame:
+    """The offset table with the new positions of ``group``; those of other groups stay."""
+    return apply_commit(offsets, rewound.select(F.lit(group).alias("group_id"), "topic", "partition",
+                                                F.col("new_offset").alias("next_offset")))
+
+
 def consumer_lag(log: DataFrame, offsets: DataFrame, marks: DataFrame) -> DataFrame:
     """Per stored position: end of log, clamped position, offset lag, unread records, expiry."""
     ids = log.select("topic", "partition", "offset").distinct()

@@ -5,8 +5,10 @@ one task; a hot partition then stalls the job. These helpers cut the ordering
 column into fixed-width blocks and work inside each block (at most
 ``block_size`` distinct values per window). Results are carried across blocks
 through per-block summaries, themselves grouped into super-blocks of
-``block_size`` blocks, so every window sees at most ``block_size`` rows: a
+``block_size`` blocks, so windows see at most ``block_size`` rows: a
 carry within a super-block, then a carry across super-blocks (one row each).
+Values spread over the whole 64-bit range need a third level, super-blocks of
+super-blocks, to keep the last carry as short.
 
 The per-row side leaves its window hash-partitioned and sorted on the block
 key, so joining the carried summaries back shuffles only the summaries.
@@ -39,17 +41,22 @@ def _before(group_cols: list[str], order: str, descending: bool = False) -> Wind
 
 
 def _carry(blocks: DataFrame, group_cols: list[str], value: str, agg, block_size: int,
-           out: str, descending: bool = False) -> DataFrame:
+           out: str, descending: bool = False, levels: int = 2) -> DataFrame:
     """Per block: ``agg`` of ``value`` over all earlier blocks of the group (exclusive).
 
-    With ``descending`` the carry runs from the later blocks instead.
+    With ``descending`` the carry runs from the later blocks instead. From ``levels`` 3 on,
+    super-blocks are carried like blocks, through super-blocks of their own.
     """
     b = blocks.withColumn(_SUP, _div(_BLK, block_size))
     inner = b.select(*group_cols, _SUP, _BLK,
                      agg(value).over(_before([*group_cols, _SUP], _BLK, descending)).alias("_in"))
     sups = b.groupBy(*group_cols, _SUP).agg(agg(value).alias("_sv"))
-    outer = sups.select(*group_cols, _SUP,
-                        agg("_sv").over(_before(group_cols, _SUP, descending)).alias("_out"))
+    if levels > 2:
+        outer = _carry(sups.withColumnRenamed(_SUP, _BLK), group_cols, "_sv", agg, block_size, "_out",
+                       descending, levels - 1).withColumnRenamed(_BLK, _SUP)
+    else:
+        outer = sups.select(*group_cols, _SUP,
+                            agg("_sv").over(_before(group_cols, _SUP, descending)).alias("_out"))
     return inner.join(outer, [*group_cols, _SUP]).select(
         *group_cols, _BLK, _combine(agg, F.col("_in"), F.col("_out")).alias(out))
 
@@ -63,10 +70,11 @@ def _combine(agg, a: Column, b: Column) -> Column:
 
 
 def positions(df: DataFrame, order_col: str, group_cols: list[str],
-              block_size: int = DEFAULT_BLOCK, out: str = "pos") -> DataFrame:
+              block_size: int = DEFAULT_BLOCK, out: str = "pos", levels: int = 2) -> DataFrame:
     """0-based position of each row in ``order_col`` order within ``group_cols``.
 
-    ``order_col`` must be an integer column, unique within the group.
+    ``order_col`` must be an integer column, unique within the group. Use ``levels`` 3 where
+    its values may be spread over the whole 64-bit range.
     """
     b = with_block(df, order_col, block_size)
     keys = [*group_cols, _BLK]
@@ -76,7 +84,7 @@ def positions(df: DataFrame, order_col: str, group_cols: list[str],
     # Block summaries come from the same window pass, already partitioned by block,
     # so both uses of ``local`` share one exchange and the summary needs no shuffle.
     counts = local.select(*keys, "_n").distinct()
-    bases = _carry(counts, group_cols, "_n", F.sum, block_size, "_base")
+    bases = _carry(counts, group_cols, "_n", F.sum, block_size, "_base", levels=levels)
     return (local.join(bases, keys)
             .withColumn(out, (F.col("_base") + F.col("_local")).cast("long"))
             .drop("_base", "_local", "_n", _BLK))

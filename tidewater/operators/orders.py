@@ -123,3 +123,29 @@ def change_summary(target: DataFrame, winners: DataFrame, key: str = "orderid",
                .when(F.col("_old").eqNullSafe(F.col("_new")), F.lit("unchanged"))
                .otherwise(F.lit("renamed")))
     return j.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def name_races(parsed: DataFrame, key: str = "orderid", name: str = "name") -> DataFrame:
+    """Keys whose name after an upsert is a matter of luck: ``(key, partitions, names, latest_name)``.
+
+    An upsert applies each partition in offset order but the partitions in any order, so the
+    last message of any partition may win. Keys stay whose last messages carry different
+    names. ``latest_name`` is the one with the latest timestamp, then of the higher partition.
+    """
+    last = parsed.groupBy(key, "partition").agg(
+        F.max_by(F.struct(F.col(name).alias("name"), F.col("timestamp").alias("ts")), "offset").alias("last"))
+    return (last.groupBy(key).agg(F.count("*").alias("partitions"), F.array_sort(F.collect_set("last.name")).alias("names"),
+                                  F.max_by("last.name", F.struct("last.ts", "partition")).alias("latest_name"))
+            .where(F.size("names") > 1))
+
+
+def reconcile(logged: DataFrame, landed: DataFrame, entry: list[str]) -> DataFrame:
+    """Entries of the log that a table lacks or holds too often: ``(*entry, expected, landed)``.
+
+    ``expected`` counts the rows of ``logged``, one per record, and ``landed`` those of the
+    table. Entries that only the table has are left out, as the log may have expired.
+    """
+    both = (logged.select(*entry, F.lit(1).alias("_log"), F.lit(0).alias("_table"))
+            .unionAll(landed.select(*entry, F.lit(0), F.lit(1))))
+    return (both.groupBy(*entry).agg(F.sum("_log").alias("expected"), F.sum("_table").alias("landed"))
+            .where((F.col("expected") > 0) & (F.col("expected") != F.col("landed"))))

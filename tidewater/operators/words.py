@@ -95,15 +95,51 @@ def top_words(counts: DataFrame, group_cols: list[str], k: int = 10) -> DataFram
             .select(*group_cols, "rank", "word", "n"))
 
 
+def rising_words(counts: DataFrame, length: str, k: int = 10, start: str = "interval_start") -> DataFrame:
+    """The ``k`` words of each interval whose use rose most: ``(start, rank, word, n, before, surge)``.
+
+    ``counts`` holds ``n`` per interval and word. ``before`` is the word's count in the interval
+    before and ``surge`` the squared rise over the sum of both. An interval that follows
+    one without any words has no rows.
+    """
+    after = F.timestamp_micros(F.unix_micros(start) + micros(length))
+    both = (counts.select(start, "word", "n", F.lit(0).cast("long").alias("before"))
+            .unionAll(counts.select(after, "word", F.lit(0).cast("long"), "n"))
+            .groupBy(start, "word").agg(F.sum("n").alias("n"), F.sum("before").alias("before")))
+    rise = F.col("n") - F.col("before")
+    surge = (rise * rise).cast("double") / (F.col("n") + F.col("before"))
+    order = Window.partitionBy(start).orderBy(F.col("surge").desc(), "word")
+    return (both.where("n > before").join(counts.select(after.alias(start)).distinct(), start, "left_semi")
+            .withColumn("surge", surge).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(start, "rank", "word", "n", "before", "surge"))
+
+
+def index_words(messages: DataFrame, text: str, splitter: Splitter) -> DataFrame:
+    """Which records hold a word: ``(word, partition, offsets, occurrences)``, offsets ascending.
+
+    ``messages`` holds each record (partition, offset) once. Empty words are not indexed.
+    """
+    tokens = tokenize(messages, text, splitter, ["partition", "offset"], False, "word").where("word <> ''")
+    return (count_words(tokens, ["partition", "offset"]).groupBy("word", "partition")
+            .agg(F.array_sort(F.collect_list("offset")).alias("offsets"), F.sum("n").alias("occurrences")))
+
+
+def find_records(index: DataFrame, wanted: list[str]) -> DataFrame:
+    """``(partition, offset)`` of the records that hold all ``wanted`` words, from the index alone."""
+    found = index.where(F.col("word").isin(*wanted)).select("partition", F.explode("offsets").alias("offset"))
+    return found.groupBy("partition", "offset").count().where(F.col("count") == len(set(wanted))).drop("count")
+
+
 def running_snapshots(df: DataFrame, ts: str, text: str, splitter: Splitter,
-                      length: str) -> DataFrame:
+                      length: str, before: DataFrame | None = None) -> DataFrame:
     """Totals of every word seen so far, after each non-empty interval.
 
     For a word whose count changes at intervals b1 < b2 < ..., the total after
     b_i holds for every non-empty interval in [b_i, b_{i+1}). Each such run is
     expanded over its intervals and kept where an interval holds a line, so
     the output is built without pairing every word with every interval.
-    Interval arithmetic is on epoch microseconds (plain integers).
+    Interval arithmetic is on epoch microseconds (plain integers). ``before`` (word, n)
+    holds totals from before the first interval.
     """
     from tidewater.session import BROADCAST_ROW_LIMIT
 
@@ -120,6 +156,9 @@ def running_snapshots(df: DataFrame, ts: str, text: str, splitter: Splitter,
         nonempty = F.broadcast(nonempty)
     per = count_words(tokenize(lines, text, splitter, ["batch_start"], False, "word"),
                       ["batch_start"]).withColumn("b", F.unix_micros("batch_start"))
+    if before is not None:
+        per = (per.select("b", "word", "n").unionByName(before.select(F.lit(first).alias("b"), "word", "n"))
+               .groupBy("b", "word").agg(F.sum("n").alias("n")))
     # One window row per (word, non-empty batch of that word): a word's window holds at
     # most one row per batch, bounded by the time span, never by the data volume.
     w = Window.partitionBy("word").orderBy("b")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,12 @@ def reader_start_positions(spark: SparkSession, folder: str, unstored: int = -2)
     return off.start_documents(log, offsets, marks, unstored)
 
 
+def rewind_group_to_time(spark: SparkSession, folder: str, group: str = UPSERT_GROUP,
+                         moment: datetime = datetime(2026, 3, 2, 3, tzinfo=timezone.utc)) -> DataFrame:
+    """Positions from which a group reads everything since a moment again, as after a faulty release."""
+    return off.rewind(*_t(spark, folder), group, moment)
+
+
 def resume_positions(spark: SparkSession, folder: str, group: str = UPSERT_GROUP,
                      topic: str = ORDERS_TOPIC) -> DataFrame:
     """Where a restarted reader of ``group`` begins in each partition of ``topic``."""

@@ -65,6 +65,11 @@ def order_name_history(spark: SparkSession, folder: str) -> DataFrame:
     return histories.versions(orders.parse_orders(_records(spark, folder, ORDERS_TOPIC)))
 
 
+def order_name_races(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose name depends on the order in which an ingest works through the partitions."""
+    return orders.name_races(orders.parse_orders(_records(spark, folder, ORDERS_TOPIC)))
+
+
 def ledger_double_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger ids booked by more than one record, as producer retries cause."""
     return histories.double_bookings(orders.parse_orders(_records(spark, folder, LEDGER_TOPIC), key="id"))

@@ -21,6 +21,8 @@ LINE_BATCH = "2 seconds"
 WINDOW_LENGTH = "6 seconds"
 WINDOW_SLIDE = "4 seconds"
 WC_GROUP = "wc-receiver"
+# Intervals between which the use of words is compared.
+TREND = "10 minutes"
 
 
 def word_messages(log: DataFrame, topic: str = WORDS_TOPIC, deduplicated: bool = False
@@ -109,6 +111,17 @@ def top_words_per_window(spark: SparkSession, folder: str, k: int = 10) -> DataF
     return words.top_words(word_count_windowed(spark, folder), ["window_start", "window_end"], k)
 
 
+def trending_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ten words of each 10 minutes of the words topic whose use has risen most since the 10 minutes before."""
+    counts = words.word_count_per_interval(word_messages(_log(spark, folder)), "timestamp", "text", split_space, TREND)
+    return words.rising_words(counts.withColumnRenamed("batch_start", "interval_start"), TREND, k)
+
+
+def word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """A search index of the words topic: the records of each partition that hold a word."""
+    return words.index_words(word_messages(_log(spark, folder)), "text", split_space)
+
+
 def approx_distinct_words_per_window(spark: SparkSession, folder: str,
                                      rsd: float | None = None) -> DataFrame:
     """Distinct whitespace-split words per sliding window of socket lines.

@@ -19,7 +19,7 @@ def append_new_records(records: DataFrame, path: str, partition_by: str = "topic
     """
     spark = records.sparkSession
     fresh = records
-    if _exists(spark, path):
+    if exists(spark, path):
         bounds = records.groupBy("topic", "partition").agg(F.min("offset").alias("_lo"),
                                                            F.max("offset").alias("_hi"))
         landed = (spark.read.parquet(path).select(*RECORD_ID)
@@ -37,7 +37,8 @@ def append_new_records(records: DataFrame, path: str, partition_by: str = "topic
         fresh.unpersist()
 
 
-def _exists(spark, path: str) -> bool:
+def exists(spark, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark reads."""
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

@@ -9,17 +9,16 @@ a stream and a batch over the same rows give the same counts:
 * per interval          -- ``groupBy(interval, word)`` over record time, copies dropped
 * per trigger           -- each micro-batch counted on its own, no state
 * distinct words        -- HyperLogLog++ per sliding window
-* top-k per interval or window -- append mode with a watermark: each closed
-                            interval or window is ranked exactly once
-* snapshots             -- the running totals after each non-empty batch, tagged
-                            with the batch's interval
+* top-k or rising words per interval or window -- ranked once it has ended, and
+                            again when late rows change it
+* snapshots             -- the running totals after each interval with lines
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +26,9 @@ from tidewater.functions.decode import utf8_text
 from tidewater.functions.split import split_space, split_whitespace
 from tidewater.functions.time import interval_start, sliding_end_aligned
 from tidewater.operators import words
+from tidewater.sinks.tables import exists
 from tidewater.sources.log import RECORD_ID
+from tidewater.streaming.reports import report_intervals
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -114,21 +115,15 @@ def per_interval_word_count(records: DataFrame, checkpoint: str, sink: BatchSink
     return _start(counts, checkpoint, mode, sink, query_name, trigger)
 
 
-def _rank_closed(counts: DataFrame, checkpoint: str, sink: BatchSink, k: int,
-                 group_cols: list[str], trigger: dict | None) -> StreamingQuery:
-    """Append-mode counts with a window struct ``w``: rank each closed window once."""
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.select(F.col("w.start").alias("window_start"),
-                              F.col("w.end").alias("window_end"), "word", "n")
-        top = words.top_words(closed, ["window_start", "window_end"], k)
-        top = top.select(*group_cols, "rank", "word", "n").persist()
-        try:
-            if not top.isEmpty():
-                sink(top, batch_id)
-        finally:
-            top.unpersist()
+def _counts(text: str, splitter: words.Splitter, window: Column) -> Callable[[DataFrame], DataFrame]:
+    """Turns a micro-batch into the counts ``(w, word, n)`` of its words per window."""
+    return lambda batch: words.count_words(
+        words.tokenize(batch.select(window.alias("w"), text), text, splitter, ["w"], False, "word"), ["w"])
+
 
-    return _start(counts, checkpoint, "append", rank, None, trigger)
+def _log_words(records: DataFrame, topic: str) -> DataFrame:
+    recs = dedupe_records(records.filter(F.col("topic") == topic))
+    return recs.select("timestamp", utf8_text("value").alias("text"))
 
 
 def top_words_per_interval(records: DataFrame, checkpoint: str, sink: BatchSink,
@@ -136,34 +131,52 @@ def top_words_per_interval(records: DataFrame, checkpoint: str, sink: BatchSink,
                            topic: str = "words", trigger: dict | None = None) -> StreamingQuery:
     """The ``k`` most frequent space-split words of each interval of record time.
 
-    Counts per (interval, word) are emitted once, in append mode, when the
-    watermark (latest record time minus ``watermark``) passes the interval's
-    end; each micro-batch ranks the intervals that closed in it and hands
-    ``(batch_start, rank, word, n)`` to ``sink``. Records later than the
-    watermark are dropped, so choose it above the log's worst lateness.
-    Redelivered copies are dropped within the same delay.
+    ``sink`` gets ``(batch_start, rank, word, n)`` once records arrive that lie ``watermark``
+    beyond the interval's end. Records that come later still count: their interval is ranked
+    again, and its new rows replace the earlier ones. Redelivered copies are dropped; the
+    ids for that stay in the state, so use the RocksDB state store for a large log.
     """
-    recs = dedupe_records(records.filter(F.col("topic") == topic), watermark)
-    msgs = recs.select("timestamp", utf8_text("value").alias("text"))
-    toks = words.tokenize(msgs.select(F.window("timestamp", length).alias("w"), "text"),
-                          "text", split_space, ["w"], False, "word")
-    counts = toks.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n"))
-    return _rank_closed(counts, checkpoint, sink, k,
-                        [F.col("window_start").alias("batch_start")], trigger)
+    def rank(counts: DataFrame) -> DataFrame:
+        return words.top_words(counts, ["window_start"], k)
+
+    def named(batch: DataFrame, batch_id: int) -> None:
+        sink(batch.withColumnRenamed("window_start", "batch_start"), batch_id)
+
+    return report_intervals(_log_words(records, topic), checkpoint, _counts("text", split_space, F.window("timestamp", length)),
+                            rank, named, watermark, trigger=trigger)
 
 
 def top_words_per_window(lines: DataFrame, checkpoint: str, sink: BatchSink, watermark: str,
                          length: str = "6 seconds", slide: str = "4 seconds", k: int = 10,
                          ts: str = "received_at", text: str = "value",
                          trigger: dict | None = None) -> StreamingQuery:
-    """The ``k`` most frequent whitespace-split words of each sliding window, ranked once
-    when the watermark closes the window; ``sink`` gets
-    ``(window_start, window_end, rank, word, n)``."""
-    src = lines.withWatermark(ts, watermark)
-    toks = words.tokenize(src.select(sliding_end_aligned(ts, length, slide).alias("w"), text),
-                          text, split_whitespace, ["w"], False, "word")
-    counts = toks.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n"))
-    return _rank_closed(counts, checkpoint, sink, k, ["window_start", "window_end"], trigger)
+    """The ``k`` most frequent whitespace-split words of each sliding window, ranked once lines
+    arrive that lie ``watermark`` beyond its end, and again whenever later lines change it;
+    ``sink`` gets ``(window_start, window_end, rank, word, n)``."""
+    return report_intervals(lines, checkpoint, _counts(text, split_whitespace, sliding_end_aligned(ts, length, slide)),
+                            lambda counts: words.top_words(counts, ["window_start", "window_end"], k),
+                            sink, watermark, trigger=trigger)
+
+
+def trending_words(records: DataFrame, checkpoint: str, sink: BatchSink, delay: str = "0 seconds",
+                   length: str = "10 minutes", k: int = 10, topic: str = "words",
+                   trigger: dict | None = None) -> StreamingQuery:
+    """The ``k`` words of each interval whose use has risen most since the interval before.
+
+    ``sink`` gets ``(interval_start, rank, word, n, before, surge)`` once the interval has ended.
+    Late records lead to new rows for their interval and the next one, which replace the
+    earlier ones. An interval in which no word rises has one row with only its start, as late
+    records may take away what was reported before.
+    """
+    def rank(counts: DataFrame) -> DataFrame:
+        rising = words.rising_words(counts, length, k, "window_start")
+        return counts.select("window_start").distinct().join(rising, "window_start", "left")
+
+    def named(batch: DataFrame, batch_id: int) -> None:
+        sink(batch.withColumnRenamed("window_start", "interval_start"), batch_id)
+
+    return report_intervals(_log_words(records, topic), checkpoint, _counts("text", split_space, F.window("timestamp", length)),
+                            rank, named, delay, reach=length, trigger=trigger)
 
 
 def per_trigger_word_count(lines: DataFrame, checkpoint: str, sink: BatchSink,
@@ -192,26 +205,49 @@ def per_trigger_word_count(lines: DataFrame, checkpoint: str, sink: BatchSink,
 def running_snapshots(lines: DataFrame, checkpoint: str, on_snapshot: BatchSink,
                       length: str = "2 seconds", ts: str = "received_at", text: str = "value",
                       trigger: dict | None = None) -> StreamingQuery:
-    """After each non-empty batch, hand ``on_snapshot`` every word's total so far.
+    """After each interval with lines, hand ``on_snapshot`` every word's total so far.
 
-    Each line also counts under a null word, which no token can be; its
-    latest time names the batch, so a batch of blank lines still gets a
-    snapshot. ``on_snapshot`` receives ``(batch_start, word, n)`` rows.
+    ``on_snapshot`` receives ``(batch_start, word, n)`` rows for all intervals of a micro-batch.
+    An interval that goes on in the next one gets a new snapshot there, which replaces the
+    first. Lines from before the last interval count in that one, so no line is lost.
+    The totals after each micro-batch stay in the checkpoint folder, where the next one and a
+    restart find them.
     """
-    toks = words.tokenize(lines, text, split_whitespace, [ts], False, "word")
-    marks = lines.select(ts, F.lit(None).cast("string").alias("word"))
-    state = (toks.unionByName(marks).groupBy("word")
-             .agg(F.count("word").alias("n"), F.max(ts).alias("_last")))
+    totals = f"{checkpoint}/totals"
+    done: list[int] = []  # the last micro-batch that had lines
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        spark = batch.sparkSession
+        batch = batch.select(ts, text).persist()
+        before = None
         try:
-            last = batch.filter(F.col("word").isNull()).select(
-                interval_start("_last", length)).first()[0]
-            snap = (batch.filter(F.col("word").isNotNull())
-                    .select(F.lit(last).cast("timestamp").alias("batch_start"), "word", "n"))
-            on_snapshot(snap, batch_id)
+            if batch.isEmpty():
+                return
+            if not done and exists(spark, totals):
+                last = spark.read.parquet(totals).where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+                done.extend([] if last is None else [last])
+            fresh = batch
+            if done:
+                # Totals only grow, so rows that an interrupted attempt left behind never win.
+                before = (spark.read.parquet(totals).where(F.col("batch") == done[-1])
+                          .groupBy("word").agg(F.max("n").alias("n")).persist())
+                # The row without a word holds the time of the last interval.
+                since = before.where("word is null").first()["n"]
+                fresh = batch.withColumn(ts, F.greatest(ts, F.timestamp_micros(F.lit(since))))
+            snapshots = words.running_snapshots(fresh, ts, text, split_whitespace, length,
+                                                before if before is None else before.where("word is not null")).persist()
+            try:
+                on_snapshot(snapshots, batch_id)
+                latest = fresh.select(F.max(F.unix_micros(interval_start(ts, length)))).first()[0]
+                mark = spark.range(1).select(F.lit(None).cast("string").alias("word"), F.lit(latest).alias("n"))
+                (snapshots.where(F.unix_micros("batch_start") == latest).select("word", "n").unionByName(mark)
+                 .withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch").parquet(totals))
+            finally:
+                snapshots.unpersist()
+            done.append(batch_id)
         finally:
             batch.unpersist()
+            if before is not None:
+                before.unpersist()
 
-    return _start(state, checkpoint, "complete", emit, None, trigger)
+    return _start(lines, checkpoint, "append", emit, None, trigger)
