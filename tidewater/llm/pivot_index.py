@@ -4,6 +4,7 @@ Reference points are seeded random directions. A vector is described by its near
 ones in order and stands in the list of each. Vectors that share at least two reference
 points are compared in double precision, in the list of the first point they share, so
 that each pair is compared once. Long lists are cut into blocks that meet pairwise.
+Of equal vectors only one is listed and counts for all of them.
 """
 
 from __future__ import annotations
@@ -56,6 +57,7 @@ def _describe(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.Reco
 def _compare(table: pa.Table, least: float) -> pa.Table:
     """Links of one pair of blocks: for each linked row its number of links and a row of its local group."""
     rows, side = table["row"].to_numpy(), table["side"].to_numpy()
+    copies = table["copies"].to_numpy()
     point = table["point"][0].as_py()
     vectors = [np.frombuffer(x.as_py(), np.float64) for x in table["values"]]
     near = np.array(table["near"].to_pylist(), dtype=np.int32)
@@ -84,7 +86,9 @@ def _compare(table: pa.Table, least: float) -> pa.Table:
             close = np.einsum("ij,ij->i", unit[x], unit[y]) >= least
             found.append(np.stack([x[close], y[close]]))
     pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-    links = np.bincount(pairs.ravel(), minlength=len(rows))
+    links = np.zeros(len(rows), np.int64)
+    np.add.at(links, pairs[0], copies[pairs[1]])
+    np.add.at(links, pairs[1], copies[pairs[0]])
     label = np.arange(len(rows))
     while pairs.shape[1]:
         before = label.copy()
@@ -116,18 +120,24 @@ def near_copies(vectors: DataFrame, least: float = 0.95) -> DataFrame:
     points = max(32, round(4 * math.sqrt(given.count())))
     described = saved(usable.mapInArrow(lambda b: _describe(b, points), "row long, values binary, near array<int>"),
                       "described")
-    listed = described.withColumn("point", F.explode("near")).withColumn("length", F.octet_length("values"))
+    alike = described.select("row", F.sha2("values", 256).alias("values"))
+    kinds = saved(alike.groupBy("values").agg(F.min("row").alias("first"), F.count("*").alias("copies")), "vector-kinds")
+    listed = described.join(kinds.select(F.col("first").alias("row"), "copies"), "row").withColumn("point", F.explode("near")).withColumn("length", F.octet_length("values"))
     blocks = listed.groupBy("length", "point").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     placed = (listed.join(blocks, ["length", "point"]).withColumn("mine", F.pmod(F.xxhash64("row"), F.col("blocks")))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .withColumn("low", F.least("mine", "other")).withColumn("high", F.greatest("mine", "other"))
               .withColumn("side", F.when(F.col("mine") > F.col("other"), 1).otherwise(0)))
-    links = saved(placed.select("row", "values", "near", "point", "length", "low", "high", "side")
+    links = saved(placed.select("row", "values", "near", "copies", "point", "length", "low", "high", "side")
                   .groupBy("length", "point", "low", "high")
                   .applyInArrow(lambda t: _compare(t, least), "a long, b long, n long"), "near-links")
-    groups = linked_groups(links.select("a", "b")).withColumnRenamed("id", "row")
-    counts = links.groupBy(F.col("a").alias("row")).agg(F.sum("n").alias("n_links"))
-    grouped = saved(given.select("row", "vec_id").join(counts, "row", "left").join(groups, "row", "left"), "near-groups")
+    groups = linked_groups(links.select("a", "b")).withColumnRenamed("id", "first")
+    counts = links.groupBy(F.col("a").alias("first")).agg(F.sum("n").alias("others"))
+    of_kind = kinds.join(counts, "first", "left").join(groups, "first", "left").select(
+        "values", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", F.when(F.col("copies") > 1, F.col("first"))).alias("component"))
+    grouped = saved(given.select("row", "vec_id").join(alike.join(of_kind, "values").drop("values"), "row", "left"),
+                    "near-groups")
     heads = grouped.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("head"))
     component = F.coalesce("head", "vec_id")
     return grouped.join(heads, "component", "left").select(

@@ -1,10 +1,11 @@
 """URL verdicts from host and path rules and from a tree of path templates per host.
 
-A path segment whose value only a few pages have at its place on their host varies, and a
-wildcard stands for it, however large the host is; what is left are the branches of the host's tree. Sibling branches whose
-shares of labelled pages that are bad differ from the siblings' median by no more than
-chance are merged, from the last fixed segment towards the first. A template is rejected when its share of bad pages,
-smoothed towards the overall share, reaches a threshold.
+The tree grows from the host downwards. Below each node, segment values that enough pages have
+become branches of their own, and a wildcard stands for all others. Branches are then merged
+from the deepest segments up to the host: siblings that differ in one segment
+only give way to a wildcard where their shares of bad pages among the labelled ones
+differ from the siblings' median by no more than chance. A template is rejected when its
+share of bad pages, smoothed towards the overall share, reaches a threshold.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import functions as F
 from tidewater.llm.shared import saved
 from tidewater.session import broadcast_if_small
 
-#: A segment value is fixed if so many pages have it at its place; fewer never differ by more than chance.
+#: A segment value is a branch if so many pages have it below its parent; fewer never differ by more than chance.
 LEAST_PAGES = 4
-#: Passes that merge branches, each one fixed segment nearer to the host.
-MERGE_PASSES = 2
+#: Levels of a tree. What is left of a longer path counts as one segment.
+MOST_LEVELS = 12
 #: Labelled pages that the overall share counts as.
 PRIOR_PAGES = 20
 REJECT_SHARE = 0.5
@@ -46,39 +47,39 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), _UPPER, _UPPER.lower()), part(2)
 
 
-def _templates(pages: DataFrame) -> DataFrame:
-    """``pages`` (page_id, host, path, bad) with the path's template before merging."""
-    segments = F.split("path", "/")
-    places = pages.select("*", F.size(segments).alias("depth"), F.posexplode(segments).alias("place", "segment"))
-    key = ["host", "depth", "place", "segment"]
-    fixed = (places.where("segment <> ''").groupBy(key).count().where(F.col("count") >= LEAST_PAGES)
-             .select(*key, F.col("segment").alias("name")))
-    known = places.join(broadcast_if_small(saved(fixed, "url-branches")), key, "left")
-    name = F.when(F.col("segment") == "", "").otherwise(F.coalesce("name", F.lit("*")))
-    # Equal rows share their segments, so they are counted and repeated afterwards.
-    whole = known.groupBy("page_id", "host", "path", "bad").agg(
-        F.array_sort(F.collect_set(F.struct("place", name.alias("name")))).alias("names"),
-        F.count_if(F.col("place") == 0).alias("times"))
-    return whole.select("page_id", "host", "path", "bad", F.array_join(F.col("names.name"), "/").alias("template"),
-                        F.explode(F.sequence(F.lit(1).cast("long"), "times")).alias("time")).drop("time")
-
-
-def _merged(branches: DataFrame) -> DataFrame:
-    """``branches`` (host, template, labelled, bad) with those of the group that each one ends up in."""
-    own = branches.withColumn("group", F.col("template"))
-    for _ in range(MERGE_PASSES):
-        group = own.groupBy("host", "group").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
-        # The last fixed segment gives way to a wildcard.
-        group = group.withColumn("parent", F.regexp_replace("group", "[^/*][^/]*((/\\*?)*)$", "*$1"))
-        typical = F.percentile_approx(F.try_divide("b", "n"), 0.5).over(Window.partitionBy("host", "parent"))
-        group = group.withColumn("share", F.coalesce(typical, F.lit(0.0)))
+def _templates(pages: DataFrame) -> tuple[DataFrame, int]:
+    """``pages`` (page_id, host, path, bad) with the names on their way down the tree, and its depth."""
+    # A path is empty or starts with a slash, so its first segment is empty.
+    found = pages.select("*", F.split("path", "/", MOST_LEVELS + 1).alias("segments"), F.array(F.lit("")).alias("names"))
+    depth = found.agg(F.max(F.size("segments"))).first()[0] or 0
+    for place in range(1, depth):
+        below = found.withColumn("segment", F.get("segments", F.lit(place)))
+        branches = (below.where("segment <> ''").groupBy("host", "names", "segment").count()
+                    .where(F.col("count") >= LEAST_PAGES).select("host", "names", "segment", F.lit(True).alias("branch")))
+        known = below.join(broadcast_if_small(saved(branches, "url-branches")), ["host", "names", "segment"], "left")
+        name = F.when((F.col("segment") == "") | F.col("branch"), F.col("segment")).otherwise("*")
+        longer = F.when(F.col("segment").isNull(), F.col("names")).otherwise(F.concat("names", F.array(name)))
+        found = known.select(*pages.columns, "segments", longer.alias("names"))
+    return found.drop("segments"), depth
+
+
+def _merged(branches: DataFrame, depth: int) -> DataFrame:
+    """``branches`` (host, names, labelled, bad) with those of the group that each one ends up in."""
+    own = branches.withColumn("group", F.col("names"))
+    for place in range(depth - 1, 0, -1):
+        wild = F.transform("group", lambda x, i: F.when((i == place) & (x != ""), "*").otherwise(x))
+        group = (own.groupBy("host", "group").agg(F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
+                 .withColumn("wild", wild))
+        siblings = group.groupBy("host", "wild").agg(
+            F.coalesce(F.percentile_approx(F.try_divide("b", "n"), 0.5), F.lit(0.0)).alias("share"), F.count("*").alias("siblings"))
         # Within three standard deviations of what the siblings' median share lets expect, one page granted.
         alike = ((F.col("b") - F.col("n") * F.col("share")) ** 2
                  <= 9 * (F.col("n") * F.col("share") * (1 - F.col("share")) + 1))
-        moved = group.select("host", "group", F.when(alike, F.col("parent")).otherwise(F.col("group")).alias("next"))
-        own = own.join(moved, ["host", "group"]).drop("group").withColumnRenamed("next", "group")
+        moved = group.join(siblings, ["host", "wild"]).select(
+            "host", "group", F.when(alike & (F.col("siblings") > 1), F.col("wild")).otherwise(F.col("group")).alias("next"))
+        own = saved(own.join(moved, ["host", "group"]).drop("group").withColumnRenamed("next", "group"), "url-groups")
     whole = Window.partitionBy("host", "group")
-    return own.select("host", "template", "group", F.sum("labelled").over(whole).alias("labelled"),
+    return own.select("host", "names", "group", F.sum("labelled").over(whole).alias("labelled"),
                       F.sum("bad").over(whole).alias("bad"))
 
 
@@ -92,19 +93,21 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """
     host, path = split_url(F.col("url").cast("string"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"), F.col("bad").cast("int").alias("bad"))
-    found = saved(_templates(parts), "url-pages")
-    branches = saved(found.groupBy("host", "template").agg(
+    found, depth = _templates(saved(parts, "url-parts"))
+    found = saved(found, "url-pages")
+    branches = saved(found.groupBy("host", "names").agg(
         F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")), "url-templates")
     labelled, bad = branches.agg(F.sum("labelled"), F.sum("bad")).first()
     overall = bad / labelled if labelled else 0.0
     share = (F.col("bad") + PRIOR_PAGES * overall) / (F.col("labelled") + PRIOR_PAGES)
-    judged = _merged(branches).select(F.col("host").alias("h"), F.col("template").alias("t"), F.col("group"),
-                                      F.when(share >= REJECT_SHARE, "block").otherwise("allow").alias("judged"))
+    judged = _merged(branches, depth).select(F.col("host").alias("h"), F.col("names").alias("t"),
+                                             F.array_join("group", "/").alias("group"),
+                                             F.when(share >= REJECT_SHARE, "block").otherwise("allow").alias("judged"))
     rule, verdict = F.lit(None).cast("string"), F.col("judged")
     for x in sorted(rules, key=lambda x: len(x.text)):
         fits = x.fits(F.col("host"), F.col("path"))
         rule, verdict = F.when(fits, x.text).otherwise(rule), F.when(fits, x.verdict).otherwise(verdict)
     return (found.join(broadcast_if_small(saved(judged, "url-verdicts")),
-                       (F.col("host") == F.col("h")) & (F.col("template") == F.col("t")), "left")
+                       (F.col("host") == F.col("h")) & (F.col("names") == F.col("t")), "left")
             .select("page_id", "host", "path", rule.alias("rule"), F.col("group").alias("template"),
                     verdict.alias("verdict")))
