@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from tests import brute
 from tests.conftest import assert_same, plain_rows, rows_of
 from tidewater.operators import offsets as off
+from tidewater.operators import words as word_operators
 from tidewater.operators.keyed import slice_by_position
 from tidewater.operators.orders import reconcile
 from tidewater.operators.words import find_records
@@ -85,6 +87,17 @@ def test_records_are_found_from_the_written_index(spark, data_root):
         assert rows_of(found) == sorted(key for key, own in texts.items() if own.issuperset(wanted))
 
 
+def test_the_word_index_is_built_in_tasks_of_bounded_size(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.01"
+    size = sum(len(r["value"] or b"") for r in brute.load(folder, "message_log") if r["topic"] == "words")
+    monkeypatch.setattr(words, "INDEX_TASK_BYTES", size // 20)
+    monkeypatch.setattr(word_operators, "INDEX_BLOCK_BITS", 6)
+    found = words.word_index(spark, folder)
+    blocks = re.findall(r"hashpartitioning\(partition#\d+, block#\w+, (\d+)\)", found._jdf.queryExecution().toString())
+    assert blocks and min(map(int, blocks)) >= 20
+    assert_same(rows_of(found), plain_rows(index(folder)))
+
+
 def test_a_rewound_group_reads_on_from_its_new_positions(spark, data_root):
     folder = f"{data_root}/sf0.01"
     log, stored, marks = (tables.table(spark, folder, x) for x in ("message_log", "consumer_offsets", "retention_marks"))

@@ -20,6 +20,9 @@ Splitter = Callable[[Column | str], Column]
 
 SPLITTERS: dict[str, Splitter] = {"space": split_space, "whitespace": split_whitespace}
 
+#: A block of the word index spans 2 ** 12 offsets.
+INDEX_BLOCK_BITS = 12
+
 
 def tokenize(df: DataFrame, text: str, splitter: Splitter, keep: list[str],
              with_pos: bool = True, out: str = "token") -> DataFrame:
@@ -114,14 +117,21 @@ def rising_words(counts: DataFrame, length: str, k: int = 10, start: str = "inte
             .select(start, "rank", "word", "n", "before", "surge"))
 
 
-def index_words(messages: DataFrame, text: str, splitter: Splitter) -> DataFrame:
+def index_words(messages: DataFrame, text: str, splitter: Splitter, tasks: int) -> DataFrame:
     """Which records hold a word: ``(word, partition, offsets, occurrences)``, offsets ascending.
 
     ``messages`` holds each record (partition, offset) once. Empty words are not indexed.
+    Blocks of neighbouring offsets are dealt over ``tasks`` tasks and indexed there, so the
+    memory of a task follows its share of the text. The blocks' lists are then strung together.
     """
-    tokens = tokenize(messages, text, splitter, ["partition", "offset"], False, "word").where("word <> ''")
-    return (count_words(tokens, ["partition", "offset"]).groupBy("word", "partition")
-            .agg(F.array_sort(F.collect_list("offset")).alias("offsets"), F.sum("n").alias("occurrences")))
+    block = F.shiftright("offset", INDEX_BLOCK_BITS).alias("block")
+    blocks = messages.select("partition", block, "offset", text).repartition(tasks, "partition", "block")
+    tokens = tokenize(blocks, text, splitter, ["partition", "block", "offset"], False, "word").where("word <> ''")
+    lists = (tokens.groupBy("word", "partition", "block")
+             .agg(F.sort_array(F.collect_set("offset")).alias("offsets"), F.count(F.lit(1)).alias("n")))
+    return (lists.groupBy("word", "partition")
+            .agg(F.sort_array(F.collect_list(F.struct("block", "offsets"))).alias("lists"), F.sum("n").alias("occurrences"))
+            .select("word", "partition", F.flatten("lists.offsets").alias("offsets"), "occurrences"))
 
 
 def find_records(index: DataFrame, wanted: list[str]) -> DataFrame:

@@ -23,6 +23,8 @@ WINDOW_SLIDE = "4 seconds"
 WC_GROUP = "wc-receiver"
 # Intervals between which the use of words is compared.
 TREND = "10 minutes"
+# Text that one task of the word index takes.
+INDEX_TASK_BYTES = 16 << 20
 
 
 def word_messages(log: DataFrame, topic: str = WORDS_TOPIC, deduplicated: bool = False
@@ -119,7 +121,9 @@ def trending_words(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def word_index(spark: SparkSession, folder: str) -> DataFrame:
     """A search index of the words topic: the records of each partition that hold a word."""
-    return words.index_words(word_messages(_log(spark, folder)), "text", split_space)
+    log = _log(spark, folder)
+    size = topic_records(log, WORDS_TOPIC).agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    return words.index_words(word_messages(log), "text", split_space, tasks=size // INDEX_TASK_BYTES + 1)
 
 
 def approx_distinct_words_per_window(spark: SparkSession, folder: str,
