@@ -8,11 +8,12 @@ import re
 from array import array
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.test_texts import SCHEMA, invented, odd_texts
-from tidewater.llm import lexical_search
+from tidewater.llm import lexical_search, packing
 from tidewater.llm.dataset_proofs import prove_rows
 from tidewater.llm.packing import pack_texts, sequence_lengths
 from tidewater.llm.token_coder import tokenizer_path
@@ -165,6 +166,30 @@ def test_packing_puts_related_texts_together(spark):
     assert sum(len(x.topics) for x in found) < 3 * len(found)  # about one topic in a window of several texts
 
 
+@pytest.mark.parametrize("share", [1, packing.COMMON_SHARE, 10 ** 6])
+def test_packing_ranks_all_unused_texts(monkeypatch, share):
+    monkeypatch.setattr(packing, "COMMON_SHARE", share)  # no common tokens, some, all
+    draw = np.random.default_rng(3)
+    texts = [np.append(draw.zipf(1.3, n) % 300 + 1, 0) for n in draw.integers(0, 60, 500)]
+    texts[499] = np.append(texts[0][::-1][1:], 0)  # the nearest text comes last
+    sizes = np.array([len(x) for x in texts])
+    index = packing.TokenIndex(np.concatenate(texts).astype(np.uint32), sizes)
+    held = Counter(t for x in texts for t in set(x.tolist()))
+
+    def score(a: int, b: int) -> float:
+        own = Counter(texts[b].tolist())
+        return sum(math.log1p((500 - held[t] + 0.5) / (held[t] + 0.5)) * 2.2 * own[t]
+                   / (own[t] + 1.2 * (0.25 + 0.75 * sizes[b] / sizes.mean())) for t in own.keys() & set(texts[a].tolist()))
+
+    for unused in (np.arange(500) > 3, np.arange(500) % 3 == 1):
+        for a, found in zip([0, 1, 2], index.neighbours([0, 1, 2], unused)):
+            found = list(found)
+            assert sorted(found) == np.flatnonzero(unused).tolist()
+            scores = [score(a, b) for b in found]
+            assert scores == pytest.approx(sorted(scores, reverse=True), rel=1e-4)
+            assert a or not unused[499] or found[0] == 499
+
+
 def test_byte_level_ids_equal_the_tokenizer():
     from tidewater.llm.byte_coder import byte_coder
 
